@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions.numeric import round2
+from stocklens.operators.graph import connected_components
 
 
 def rounded_changes(summary: DataFrame, min_year: int | None = 2000) -> DataFrame:
@@ -122,3 +123,15 @@ def longest_shared_trends(changes: DataFrame, min_length: int = 3) -> DataFrame:
         (F.col("last_start") + (min_length - 1)).alias("end_year"),
         F.concat(F.transform("heads", lambda h: h.getField("c0")), F.col("tail")).alias("changes"),
     )
+
+
+def trend_peer_components(groups: DataFrame) -> DataFrame:
+    """``(ticker, component, size)``: tickers linked through shared trend groups.
+
+    Each group links its members to its smallest ticker only (a star, linear in the
+    group's size) which connects the same families as linking every pair.
+    """
+    edges = groups.select(
+        F.explode("tickers").alias("src"), F.array_min("tickers").alias("dst"))
+    components = connected_components(edges)
+    return components.select(F.col("node").alias("ticker"), "component", "size")

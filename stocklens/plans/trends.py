@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklens.operators import clusters as cluster_ops
 from stocklens.operators import trends as ops
 from stocklens.operators.annual import annual_summary
 from stocklens.plans.inputs import load_stocks
@@ -74,3 +75,13 @@ def trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_shared_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of three or more years in which two stocks' changes agree."""
     return ops.longest_shared_trends(_changes(spark, data_dir, min_year=None), 3)
+
+
+def trend_peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of stocks linked through any chain of shared three-year trends."""
+    return ops.trend_peer_components(trend_groups(spark, data_dir))
+
+
+def trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks clustered by their vectors of rounded yearly changes."""
+    return cluster_ops.trend_clusters(_changes(spark, data_dir, min_year=None))
