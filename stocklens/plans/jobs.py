@@ -12,7 +12,7 @@ from stocklens.operators.annual import annual_summary
 from stocklens.operators.reports import (
     industry_report_line, stats_report_line, trend_report_line,
 )
-from stocklens.session import new_work_path
+from stocklens.session import checkpointed, new_work_path
 from stocklens.sources import stock_files
 from stocklens.sources.sinks import write_lines
 from stocklens.sources.tables import read_stock_lines
@@ -28,14 +28,14 @@ def valid_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stock_stats(stocks: DataFrame, output: str) -> DataFrame:
     """Yearly statistics written as tab-separated report lines ordered by ticker and year."""
-    stats = yearly_ops.yearly_stock_stats(stocks)
+    stats = checkpointed(yearly_ops.yearly_stock_stats(stocks))
     write_lines(stats.orderBy("ticker", "year", "name").select(stats_report_line()), output)
     return stats
 
 
 def run_industry_report(stocks: DataFrame, output: str, weighted: bool = False) -> DataFrame:
     """Industry report lines ordered by sector, then industry change descending."""
-    report = industry_ops.industry_report(stocks, weighted=weighted)
+    report = checkpointed(industry_ops.industry_report(stocks, weighted=weighted))
     ordered = report.orderBy(F.col("sector"), F.col("industry_change_percentage").desc(),
                              F.col("industry"), F.col("year"))
     write_lines(ordered.select(industry_report_line()), output)
@@ -45,7 +45,7 @@ def run_industry_report(stocks: DataFrame, output: str, weighted: bool = False)
 def run_trends(stocks: DataFrame, output: str) -> DataFrame:
     """Trend lines, one per match; refuses to replace an existing output folder."""
     changes = trend_ops.rounded_changes(annual_summary(stocks, keys=("ticker",)), MIN_YEAR)
-    matches = trend_ops.trend_matches(changes, 3, MAX_START_YEAR)
+    matches = checkpointed(trend_ops.trend_matches(changes, 3, MAX_START_YEAR))
     write_lines(matches.select(trend_report_line()), output, mode="error")
     return matches
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and splits skewed
 # partitions at run time, and all dates and timestamps are read in UTC.
@@ -55,3 +55,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one result feeds both a written report and the returned frame, so the
+    plan runs once and a lost executor re-reads the checkpoint instead of recomputing.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
