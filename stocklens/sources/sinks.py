@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Quotes are doubled inside quoted fields, so any text (separators, quotes, non-ASCII)
-# survives a write and a read back; a null is written as nothing and empty text as "".
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# survives a write and a read back. Empty text is written as "" and a null as \N, so
+# the two never read back as each other.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "\\N"}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
