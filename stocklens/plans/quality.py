@@ -13,13 +13,15 @@ from stocklens.sources.tables import read_listings, read_prices
 
 # DuckDB references over views price_history and company_listings.
 DEDUPE_PRICE_ROWS_SQL = """
-SELECT ticker, open, close, adj_close, low, high, volume, date, received_at, count(*) AS copies
+SELECT ticker, open, close, adj_close, low, high, volume, date,
+       timezone('UTC', received_at) AS received_at, count(*) AS copies
 FROM price_history
 GROUP BY ALL
 """
 
 LATEST_DAILY_BARS_SQL = """
-SELECT ticker, open, close, adj_close, low, high, volume, date, received_at
+SELECT ticker, open, close, adj_close, low, high, volume, date,
+       timezone('UTC', received_at) AS received_at
 FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, date
             ORDER BY received_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
@@ -30,7 +32,9 @@ FROM (
 """
 
 PRICE_QUALITY_ISSUES_SQL = """
-SELECT p.*, r.reason FROM price_history p
+SELECT p.ticker, p.open, p.close, p.adj_close, p.low, p.high, p.volume, p.date,
+       timezone('UTC', p.received_at) AS received_at, r.reason
+FROM price_history p
 JOIN (VALUES ('null_date'), ('null_close'), ('zero_close'), ('null_low'), ('null_high'),
              ('null_volume')) r(reason)
   ON (r.reason = 'null_date' AND p.date IS NULL)

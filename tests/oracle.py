@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -20,6 +21,9 @@ def duck(data_dir: str):
 def _norm(v, places: int):
     if isinstance(v, Decimal):
         v = float(v)
+    if isinstance(v, dt.datetime):
+        # Spark hands back local wall-clock time, DuckDB an aware instant: compare in UTC.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
