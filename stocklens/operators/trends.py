@@ -55,29 +55,37 @@ def trend_matches(changes: DataFrame, length: int = 3, max_start_year: int = 201
     Peers need not have the first year, so they are found among runs of
     ``length - 1`` years: those are grouped by start year and values, groups without
     a second ticker are dropped, and each anchor joins its group on equal keys. No
-    pair of tickers is ever enumerated; a group's ticker list is built once.
+    pair of tickers is ever enumerated; a group's ticker list is built once. Both run
+    lengths come from one window pass over the yearly changes.
     """
     tail = length - 1
-    tails = consecutive_runs(changes, tail)
+    w = Window.partitionBy("ticker").orderBy("year")
+    runs = changes.select(
+        "ticker", F.col("year").alias("start_year"),
+        *[(F.col("c") if i == 0 else F.lead("c", i).over(w)).alias(f"c{i}")
+          for i in range(length)],
+        *[F.lead("year", i).over(w).alias(f"y{i}") for i in (tail - 1, tail)],
+    )
     tail_keys = [f"c{i}" for i in range(tail)]
     groups = (
-        tails.groupBy("start_year", *tail_keys)
+        runs.where(F.col(f"y{tail - 1}") == F.col("start_year") + (tail - 1))
+        .groupBy("start_year", *tail_keys)
         .agg(F.sort_array(F.collect_list("ticker")).alias("members"))
         .where(F.size("members") >= 2)
+        .select((F.col("start_year") - 1).alias("g_start"),
+                *[F.col(f"c{i}").alias(f"g{i + 1}") for i in range(tail)], "members")
     )
-    anchors = consecutive_runs(changes, length, max_start_year=max_start_year)
-    joined = anchors.join(
-        groups,
-        [groups["start_year"] == anchors["start_year"] + 1]
-        + [groups[f"c{i}"] == anchors[f"c{i + 1}"] for i in range(tail)],
-        "inner",
-    )
-    peers = F.array_remove(groups["members"], anchors["ticker"])
+    anchors = runs.where((F.col(f"y{tail}") == F.col("start_year") + tail)
+                         & (F.col("start_year") <= max_start_year))
+    on = [F.col("start_year") == F.col("g_start")] + [
+        F.col(f"c{i}") == F.col(f"g{i}") for i in range(1, length)]
+    joined = anchors.join(groups, on, "inner")
+    peers = F.array_remove(F.col("members"), F.col("ticker"))
     return (
         joined.select(
-            F.concat(F.array(anchors["ticker"]), peers).alias("tickers"),
-            anchors["start_year"].alias("start_year"),
-            F.array(*[anchors[f"c{i}"] for i in range(length)]).alias("changes"),
+            F.concat(F.array(F.col("ticker")), peers).alias("tickers"),
+            "start_year",
+            F.array(*[F.col(f"c{i}") for i in range(length)]).alias("changes"),
         )
         .where(F.size("tickers") >= 2)
     )
