@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 from stocklens.sources.tables import read_table
@@ -222,7 +222,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         return {"token_ids": pa.array(map(encoder.encode, texts), pa.list_(pa.int32()))}
 
     rows = documents.select(F.struct("*").alias("document"), F.col("text").alias("text"))
-    schema = StructType(rows.schema.fields[:1]).add("token_ids", "array<int>")
+    schema = StructType(rows.schema.fields[:1]).add("token_ids", ArrayType(IntegerType()))
     return _encoded(rows, tokenizer_path, columns, schema)
 
 
