@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.text_counts import let, words_of
+from stocklens.session import checkpointed
 from stocklens.sources.tables import read_table
 
 # A line is boilerplate when one of its templates stands between MIN_CONTEXTS different pairs
@@ -76,7 +77,7 @@ def boilerplate_lines(documents: DataFrame) -> DataFrame:
 
     Documents without such lines have no row; neither have documents without a doc_id.
     """
-    occurrences = template_occurrences(documents.where("doc_id IS NOT NULL"))
+    occurrences = checkpointed(template_occurrences(documents.where("doc_id IS NOT NULL")))
     recurring = recurring_templates(occurrences).select("template")
     return occurrences.join(recurring, "template", "left_semi").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line_no")).alias("drop"))
