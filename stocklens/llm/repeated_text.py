@@ -31,6 +31,8 @@ NAME = 81
 # Texts are handled in chunks, and names sorted in parts, of about these sizes.
 CHUNK_BYTES = 1 << 22
 PART_NAMES = 1 << 21
+# Sampled names only select windows, so within a part half of their bits will do.
+SAMPLE_BITS = 32
 
 _FACTORS = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
 
@@ -80,11 +82,12 @@ class Chunk:
         return mix(sum(self.names[starts + end] * f for end, f in zip(ends, _FACTORS)))
 
 
-def _deal(chunk: int, names: np.ndarray, parts: int) -> pa.Table:
-    """The names as one row of bytes for each part of the order that some belong to."""
+def _deal(chunk: int, names: np.ndarray, parts: int, bits: int) -> pa.Table:
+    """The names' leading ``bits`` as one row of bytes for each part that some belong to."""
     part = (names % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     filled, starts = np.unique(part[order], return_index=True)
+    names = (names >> np.uint64(64 - bits)).astype(f"u{bits // 8}")
     blobs = [b.tobytes() for b in np.split(names[order], starts[1:])] if len(names) else []
     return pa.table({"chunk": pa.array([chunk] * len(filled), pa.int64()),
                      "part": pa.array(filled, pa.int64()), "data": pa.array(blobs, pa.binary())})
@@ -104,21 +107,21 @@ def _collected(flags: pa.Table, step: str, names: np.ndarray, parts: int) -> np.
     return found
 
 
-def _mark_repeats(step: str) -> Callable[[pa.Table], pa.Table]:
+def _mark_repeats(step: str, bits: int) -> Callable[[pa.Table], pa.Table]:
     """Sort one part's names and mark those that equal a neighbour."""
     def mark(rows: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(b.as_py(), np.uint64) for b in rows.column("data")]
+        blobs = [np.frombuffer(b.as_py(), f"u{bits // 8}") for b in rows.column("data")]
         names = np.concatenate(blobs)
         order = np.argsort(names)
         equal = names[order][1:] == names[order][:-1]
         repeated = np.zeros(len(names), bool)
         repeated[order[1:]] |= equal
         repeated[order[:-1]] |= equal
-        bits = np.split(repeated, np.cumsum([len(b) for b in blobs])[:-1])
+        flags = np.split(repeated, np.cumsum([len(b) for b in blobs])[:-1])
         return pa.table({
             "chunk": rows.column("chunk"), "part": rows.column("part"),
             "step": pa.array([step] * len(blobs), pa.string()),
-            "data": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
+            "data": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
 
     return mark
 
@@ -141,12 +144,13 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")).repartition("chunk").persist()
 
     def sampled(rows: pa.Table) -> pa.Table:
-        return _deal(rows.column("chunk")[0].as_py(), Chunk(rows).sampled_names(), parts)
+        return _deal(rows.column("chunk")[0].as_py(), Chunk(rows).sampled_names(), parts,
+                     SAMPLE_BITS)
 
     def candidates(rows: pa.Table, flags: pa.Table) -> pa.Table:
         chunk = Chunk(rows)
         starts = chunk.windows(_collected(flags, "samples", chunk.sampled_names(), parts))
-        return _deal(rows.column("chunk")[0].as_py(), chunk.window_names(starts), parts)
+        return _deal(rows.column("chunk")[0].as_py(), chunk.window_names(starts), parts, 64)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -171,10 +175,10 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     by_chunk = texts.groupBy("chunk")
     samples = checkpointed(by_chunk.applyInArrow(sampled, _DEALT).groupBy("part").applyInArrow(
-        _mark_repeats("samples"), _FLAGS))
+        _mark_repeats("samples", SAMPLE_BITS), _FLAGS))
     windows = checkpointed(
         by_chunk.cogroup(samples.groupBy("chunk")).applyInArrow(candidates, _DEALT)
-        .groupBy("part").applyInArrow(_mark_repeats("windows"), _FLAGS))
+        .groupBy("part").applyInArrow(_mark_repeats("windows", 64), _FLAGS))
     found = checkpointed(by_chunk.cogroup(samples.unionByName(windows).groupBy("chunk")).applyInArrow(
         covered, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, "
                  "kept_sha256 string"))
