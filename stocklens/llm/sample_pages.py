@@ -40,6 +40,15 @@ LAYOUTS = (
     </figure><p>{t}</p><div>{t}</div></article><div class="newsletter subscribe"><form><p>{s}</p>
     </form></div><div role="dialog" class="popup consent notice"><p>{s}</p></div>
     <footer class="site-footer"><ul><li><a href="/i">{w}</a></li></ul><p>{s}</p></footer></body></html>""",
+    """<html><body><div class="top banner"><p>{s}</p></div><div class="nav menu"><ul><li><a href="/">{w}
+    </a></li></ul></div><div id="main" class="content"><h1>{t}</h1><p>{t}</p><p>{t}</p><div>{t}</div>
+    <ul><li>{t}</li></ul></div><div class="sidebar"><h3>{w}</h3><p>{s}</p></div><div class="comments">
+    <h3>{w}</h3><p>{s}</p><p>{s}</p></div><div class="footer"><p>{s}</p></div></body></html>""",
+    """<html><body><header class="header"><p>{s}</p></header><div class="cookie consent banner"><p>{s}</p>
+    <button>{w}</button></div><div class="post"><h2>{t}</h2><p>{t}</p><ol><li>{t}</li><li>{t}</li>
+    </ol><blockquote><p>{t}</p></blockquote><p>{t}</p></div><section id="comments"><div class="comment"><p>{s}</p></div>
+    <div class="comment"><p>{s}</p></div></section><div class="social share newsletter"><p>{s}</p>
+    </div><div class="related sidebar"><ul><li><a href="/r">{s}</a></li></ul></div></body></html>""",
 )
 
 
