@@ -28,11 +28,10 @@ def _field_pattern(sep: str, lenient: bool) -> str:
     return f"(?:{quoted}|{unquoted}|)"
 
 
-def well_formed(line: Column, sep: str) -> Column:
-    """True when the whole line splits cleanly into fields (quotes closed, nothing after a
-    closing quote but a separator)."""
-    field = _field_pattern(sep, lenient=False)
-    return line.rlike(f"^{field}(?:{re.escape(sep)}{field})*$")
+def well_formed(line: Column, raw: Column, sep: str, n_fields: int) -> Column:
+    """True when the line is exactly its ``n_fields`` raw fields: quotes closed, nothing
+    after a closing quote but a separator."""
+    return (F.size(raw) == n_fields) & (F.array_join(raw, sep) == line)
 
 
 def raw_fields(line: Column, sep: str, lenient: bool = False) -> Column:
@@ -64,8 +63,9 @@ DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def to_decimal(text: Column) -> Column:
-    """A finite decimal number, or null (NaN, infinities and words never convert)."""
-    return F.when(text.rlike(DECIMAL_RE), F.trim(text).try_cast("double"))
+    """A finite decimal number, or null (NaN, words and numbers too large never convert)."""
+    number = F.trim(text).try_cast("double")
+    return F.when(text.rlike(DECIMAL_RE) & (F.abs(number) < float("inf")), number)
 
 
 def to_whole(text: Column, type_name: str = "bigint") -> Column:

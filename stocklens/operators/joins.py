@@ -8,35 +8,17 @@ from pyspark.sql import functions as F
 from stocklens.functions.numeric import year_of
 from stocklens.schema import STOCK_COLUMNS
 
-# Largest listing table that is shipped whole to every task. A listing row is a few
-# hundred bytes, so this keeps a broadcast under roughly 50 MB. Above it the join
-# shuffles both sides and adaptive execution splits skewed ticker partitions.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost stays bounded even when
-    the table is large; a larger table is returned unmarked and joins by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_listings(prices: DataFrame, listings: DataFrame,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_listings(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Inner equi-join on the exact ticker text.
 
     Prices without a listing vanish and a ticker listed k times yields k rows per price
-    row, as every job downstream expects.
+    row, as every job downstream expects. Spark ships the listings to every task if their
+    size in bytes allows it, and otherwise shuffles both sides and splits hot tickers.
     """
-    return prices.join(bounded_broadcast(listings, max_broadcast_rows), "ticker")
+    return prices.join(listings, "ticker")
 
 
-def to_stocks(prices: DataFrame, listings: DataFrame,
-              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def to_stocks(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """The twelve-column stocks table: prices joined to listings plus a derived year."""
-    joined = join_listings(prices.drop("adj_close", "received_at"), listings,
-                           max_broadcast_rows)
+    joined = join_listings(prices.drop("adj_close", "received_at"), listings)
     return joined.withColumn("year", year_of(F.col("date"))).select(*STOCK_COLUMNS)

@@ -7,62 +7,55 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.operators.joins import bounded_broadcast
+from stocklens.session import checkpointed
 
-# Rows per hash bucket when numbering rows. Each bucket is numbered by one task, so
-# this bounds the work of that task; the bucket table (one row per bucket) stays small.
-ROWS_PER_BUCKET = 1_000_000
+# Different rows are numbered within this many hash buckets, each by one task.
+BUCKETS = 4096
 
 
-def index_rows(df: DataFrame, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number the rows ``0 .. n_rows - 1`` in an order fixed by their content alone.
+def number_rows(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row``, numbers from 0 in an order fixed by the rows' content alone.
 
-    Rows are spread over hash buckets of their full content, buckets are numbered by
-    a running sum of their sizes, and rows are numbered within their bucket in the
-    order of all columns. Only identical rows can tie, and they are interchangeable,
-    so the numbering is the same under any partitioning without a global sort.
+    Equal rows are counted before anything is sorted, so many copies of one row cost no more
+    than one. Buckets of different rows are numbered in parallel from the count of the
+    buckets before them. The result is stored, so several samples can share it.
     """
     cols = df.columns
-    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n_buckets)))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                           .alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*cols)
-    return (
-        keyed.join(bounded_broadcast(offsets), "_bucket")
-        .withColumn("_row", F.col("_offset") + F.row_number().over(within) - 1)
-        .drop("_bucket", "_offset")
-    )
-
-
-def sample_exact(df: DataFrame, n_draws: int, seed: int = 42,
-                 n_rows: int | None = None) -> DataFrame:
+    offsets = distinct.groupBy("_bucket").agg(F.sum("_copies").alias("_size")).select(
+        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    first = F.col("_offset") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
+    # There are at most BUCKETS offsets, whatever the number of rows.
+    return checkpointed(
+        distinct.join(F.broadcast(offsets), "_bucket").withColumn("_first", first)
+        .select(*cols, F.explode(F.sequence("_first", F.col("_first") + F.col("_copies") - 1))
+                .alias("_row")))
+
+
+def sample_exact(numbered: DataFrame, n_draws: int, seed: int = 42) -> DataFrame:
     """Exactly ``n_draws`` rows drawn uniformly with replacement, seeded.
 
-    Draw ``j`` picks row ``hash(seed, j) mod N``; draws are counted per row and joined
-    to the numbered rows, so no row list ever passes through the driver.
+    ``numbered`` comes from :func:`number_rows`. Draw ``j`` picks row ``hash(seed, j) mod N``;
+    draws are counted per row and joined to the rows, so no row list passes through the driver.
     """
-    n = df.count() if n_rows is None else n_rows
+    n = numbered.count()
+    cols = [c for c in numbered.columns if c != "_row"]
     if n == 0 or n_draws <= 0:
-        return df.limit(0)
-    indexed = index_rows(df, n)
-    spark = df.sparkSession
+        return numbered.select(*cols).limit(0)
     draws = (
-        spark.range(n_draws)
+        numbered.sparkSession.range(n_draws)
         .select(F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).alias("_row"))
         .groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
     )
-    picked = indexed.join(draws, "_row")
-    return (
-        picked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*df.columns)
-    )
+    return numbered.join(draws, "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*cols)
 
 
-def upsample(df: DataFrame, extra_fraction: float, seed: int = 42) -> DataFrame:
-    """All rows of ``df`` plus ``floor(N * extra_fraction)`` rows redrawn with replacement."""
-    n = df.count()
-    extra = math.floor(n * extra_fraction)
-    return df.unionByName(sample_exact(df, extra, seed, n_rows=n))
+def upsample(numbered: DataFrame, extra_fraction: float, seed: int = 42) -> DataFrame:
+    """All rows of a :func:`number_rows` table and ``floor(N * extra_fraction)`` redrawn ones."""
+    extra = math.floor(numbered.count() * extra_fraction)
+    return numbered.drop("_row").unionByName(sample_exact(numbered, extra, seed))

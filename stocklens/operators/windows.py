@@ -24,7 +24,8 @@ def _ordered(keys: Sequence[str]):
 def with_first_close(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds ``first_close``: the close of the group's smallest ``(date, close)``."""
     w = _ordered(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.withColumn("first_close", F.first("close", ignorenulls=False).over(w))
+    dated = F.col("close").isNotNull() & F.col("date").isNotNull()
+    return df.withColumn("first_close", F.when(F.first(dated).over(w), F.first("close").over(w)))
 
 
 def with_last_close(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklens.operators import trends as trend_ops
 from stocklens.operators.annual import annual_summary
 from stocklens.operators.industry import industry_report
-from stocklens.operators.sampling import upsample
+from stocklens.operators.sampling import number_rows, upsample
 from stocklens.operators.yearly import yearly_stock_stats
 from stocklens.plans.inputs import load_stocks
 from stocklens.session import new_work_path, work_dir
@@ -44,7 +44,7 @@ def record_timing(spark: SparkSession, record: dict) -> None:
 def timed_runs(spark: SparkSession, data_dir: str, name: str,
                job: Callable[[DataFrame], DataFrame], fractions: list[float]) -> DataFrame:
     """Run ``job`` on the stocks table enlarged by each fraction; return the first result."""
-    stocks = load_stocks(spark, data_dir)
+    stocks = number_rows(load_stocks(spark, data_dir))
     first = None
     for fraction in fractions:
         output = new_work_path(spark, f"{name}-x{1 + fraction:g}")

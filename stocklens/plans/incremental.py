@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocklens.operators import incremental as inc
 from stocklens.operators.joins import to_stocks
-from stocklens.session import new_work_path
+from stocklens.session import checkpointed, new_work_path
 from stocklens.sources.tables import read_listings, read_prices
 
 
@@ -33,7 +33,9 @@ class YearlyStatsStore:
         try:
             rows = (self.spark.read.option("recursiveFileLookup", "true")
                     .text(f"{self.root}/commits").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((json.loads(r.value) for r in rows), key=lambda c: c["version"])
 
@@ -56,21 +58,27 @@ class YearlyStatsStore:
         # Arrival instants are compared as microseconds since the epoch, so the bound
         # means the same instant whatever the session time zone.
         if commit is not None and commit["processed_through"] is not None:
-            new_rows = new_rows.where(
-                F.unix_micros("received_at") > F.lit(commit["processed_through"]))
+            arrived, through = F.unix_micros("received_at"), F.lit(commit["processed_through"])
+            # Rows may still arrive with the last processed instant: only those that were
+            # stored with the commit have been counted.
+            counted = self.spark.read.parquet(f"{self.root}/last_instant/v{commit['version']}")
+            new_rows = prices.where(arrived > through).unionByName(
+                prices.where(arrived == through).exceptAll(counted.select(*prices.columns)))
         if received_before is not None:
             new_rows = new_rows.where(F.col("received_at") < F.lit(received_before))
         bound = new_rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
         old = None
         if commit is not None:
             old = self.spark.read.parquet(f"{self.root}/state/v{commit['version']}")
-        delta = inc.partial_state(to_stocks(new_rows, listings))
+        delta = checkpointed(inc.partial_state(to_stocks(new_rows, listings)))
         state_path = f"{self.root}/state/v{version}"
         inc.update_state(old, delta).write.mode("overwrite").parquet(state_path)
         state = self.spark.read.parquet(state_path)
         inc.stats_of_state(state).write.mode("overwrite").parquet(f"{self.root}/stats/v{version}")
         through = bound if bound is not None else (
             commit["processed_through"] if commit else None)
+        prices.where(F.unix_micros("received_at") == F.lit(through)).write.mode(
+            "overwrite").parquet(f"{self.root}/last_instant/v{version}")
         record = json.dumps({"version": version, "processed_through": through})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write \
             .mode("overwrite").text(f"{self.root}/commits/v{version}")

@@ -74,7 +74,8 @@ def price_quality_issues(spark: SparkSession, data_dir: str,
     """Price rows the yearly jobs cannot use, one row per failed check, written to a
     quarantine table."""
     output = output or new_work_path(spark, "price-quarantine")
-    cleaning.price_quality_issues(read_prices(spark, data_dir)).write.parquet(output)
+    cleaning.price_quality_issues(read_prices(spark, data_dir)).write.mode(
+        "overwrite").parquet(output)
     return spark.read.parquet(output)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators.sampling import upsample
+from stocklens.operators.sampling import number_rows, upsample
 from stocklens.plans.inputs import load_stocks
 from stocklens.schema import STOCKS_SCHEMA
 from stocklens.session import new_work_path
@@ -49,7 +49,7 @@ def upsample_stocks(spark: SparkSession, data_dir: str, output: str | None = Non
     """Enlarge the stocks table by half and, separately, double it with rows redrawn at
     random with replacement; both are written as delimited text. Returns the first."""
     output = output or new_work_path(spark, "stocks-upsampled")
-    stocks = load_stocks(spark, data_dir)
+    stocks = number_rows(load_stocks(spark, data_dir))
     for fraction, name in [(0.5, "x1.5"), (1.0, "x2")]:
         write_delimited(upsample(stocks, fraction, seed), f"{output}/{name}")
     return read_delimited(spark, f"{output}/x1.5", STOCKS_SCHEMA)

@@ -9,6 +9,7 @@ from stocklens.operators import trends as ops
 from stocklens.operators.annual import annual_summary
 from stocklens.plans.inputs import load_stocks
 from stocklens.plans.yearly import STOCKS_SQL
+from stocklens.session import checkpointed
 
 # First year whose change takes part in trend matching, and the last start year of a run.
 MIN_YEAR = 2000
@@ -85,3 +86,9 @@ def trend_peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks clustered by their vectors of rounded yearly changes."""
     return cluster_ops.trend_clusters(_changes(spark, data_dir, min_year=None))
+
+
+def trend_clusters_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trend cluster's size and mean yearly changes, to read the clusters by."""
+    changes = checkpointed(_changes(spark, data_dir, min_year=None))
+    return cluster_ops.cluster_profile(cluster_ops.trend_clusters(changes), changes)

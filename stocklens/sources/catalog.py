@@ -12,22 +12,34 @@ def file_lines(spark: SparkSession, table: str) -> DataFrame:
     """``(path, line_no, line)`` rows of a text table; ``line_no`` is unknown (null) since
     lines are read in parallel splits. The file path picks each line's dialect."""
     return spark.table(table).select(
-        F.col("_metadata.file_path").alias("path"),
+        # Files lie in one folder per original path, named path=<original path>.
+        F.regexp_extract("_metadata.file_path", r"path=([^/]*)", 1).alias("path"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line"),
     )
 
 
+def write_stock_files(lines: DataFrame, location: str) -> None:
+    """Write ``(path, line_no, line)`` rows as text files, one folder for each path.
+
+    Every file holds its lines in order, with their text unchanged."""
+    (lines.repartition("path").sortWithinPartitions("path", "line_no")
+     .select("path", "line").write.partitionBy("path").text(location))
+
+
 def register_stock_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register the stock files under ``location`` as table ``name`` for SQL.
 
     ``<name>_files`` is an external text table over the location, never a copy of its
     rows; ``name`` is a view over it that parses every data line leniently into the
-    twelve typed columns (fields that do not convert are null). Registering again
-    drops both first, so rows are never duplicated.
+    twelve typed columns (fields that do not convert are null). Any earlier table or
+    view of either name is dropped first, so rows are never duplicated.
     """
     files = f"{name}_files"
     spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
     spark.sql(f"DROP TABLE IF EXISTS {files}")
     spark.sql(
         f"CREATE TABLE {files} USING text "
@@ -45,9 +57,7 @@ def read_stocks_inferred(spark: SparkSession, location: str) -> DataFrame:
     column name; a column missing from one dialect is null there.
     """
     parts = []
-    for glob, sep in (("*.csv", ","), ("*.ssv", ";")):
-        parts.append(
-            spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-            .csv(location, sep=sep, header=True, inferSchema=True, quote='"', escape='"')
-        )
+    for ending, sep in ((".csv", ","), (".ssv", ";")):
+        parts.append(spark.read.csv(f"{location}/path=*{ending}", sep=sep, header=True,
+                                    inferSchema=True, quote='"', escape='"'))
     return parts[0].unionByName(parts[1], allowMissingColumns=True)

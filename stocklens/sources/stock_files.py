@@ -32,6 +32,12 @@ def _by_separator(path: Column, build) -> Column:
     return F.when(path.endswith(".ssv"), build(";")).otherwise(build(","))
 
 
+def _once(value: Column) -> Column:
+    """``value`` behind an explode of one element, which keeps Spark from copying the parsing
+    into every expression and filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def _converted(name: str, text: Column) -> Column:
     if name in PRICE_FIELDS:
         return to_decimal(text)
@@ -58,11 +64,13 @@ def split_lines(lines: DataFrame, lenient: bool = False) -> DataFrame:
         lines.withColumn("text", text)
         .where((F.col("text") != "") & (F.col("text") != header))
     )
-    fields = _by_separator(path, lambda s: raw_fields(F.col("text"), s, lenient))
-    shape = _by_separator(path, lambda s: well_formed(F.col("text"), s))
+    raw = _by_separator(path, lambda s: raw_fields(F.col("text"), s, lenient))
+    shape = _by_separator(path, lambda s: well_formed(
+        F.col("text"), F.col("raw"), s, len(HEADER_FIELDS)))
     return (
-        data.withColumn("fields", F.transform(fields, unquote))
-        .withColumn("ok_shape", shape & (F.size("fields") == len(HEADER_FIELDS)))
+        data.withColumn("raw", _once(raw))
+        .withColumn("fields", F.transform("raw", unquote))
+        .withColumn("ok_shape", shape)
     )
 
 
@@ -84,9 +92,9 @@ def read_lines_lenient(lines: DataFrame) -> DataFrame:
 
 def _checked(lines: DataFrame) -> DataFrame:
     split = split_lines(lines)
-    typed = split.select("path", "line_no", "line", "ok_shape", *_typed_columns(),
-                         *[F.get(F.col("fields"), HEADER_FIELDS.index(n)).alias(f"_raw_{n}")
-                           for n in CHECKED_FIELDS])
+    typed = split.select("path", "line_no", "line", "ok_shape", _once(
+        F.struct(*_typed_columns())).alias("typed")).select("path", "line_no", "line", "ok_shape",
+                                                            "typed.*")
     reason = F.when(~F.col("ok_shape"), F.lit("field_count"))
     for name in CHECKED_FIELDS:
         reason = reason.when(F.col(name).isNull(), F.lit(name))

@@ -33,17 +33,17 @@ def odd_dir(data_root):
 def test_upsample_laws(spark, small_dir):
     stocks = load_stocks(spark, small_dir)
     n = stocks.count()
-    once = sampling.upsample(stocks, 0.5)
+    once = sampling.upsample(sampling.number_rows(stocks), 0.5)
     assert once.count() == n + n // 2
     base, grown = _multiset(stocks), _multiset(once)
     extra = grown - base
     assert sum(extra.values()) == n // 2 and set(extra) <= set(base)
-    again = sampling.upsample(stocks.repartition(7), 0.5)
+    again = sampling.upsample(sampling.number_rows(stocks.repartition(7)), 0.5)
     assert _multiset(again) == grown
     keys = ["ticker", "name", "year", "percent_change", "min_price", "max_price"]
     assert rows_of(yearly_stock_stats(once).select(*keys).collect()) == rows_of(
         yearly_stock_stats(stocks).select(*keys).collect())
-    assert sampling.upsample(stocks, 1.0).count() == 2 * n
+    assert sampling.upsample(sampling.number_rows(stocks), 1.0).count() == 2 * n
 
 
 def _rank_ok(values, got, q):
