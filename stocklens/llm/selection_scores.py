@@ -98,4 +98,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents scored against those labelled as good and not toxic."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    return score_documents(documents, documents.join(good, "doc_id", "left_semi"))
+    # Labels grow with the documents, so they are never sent whole to every task.
+    target = documents.join(good.hint("merge"), "doc_id", "left_semi")
+    return score_documents(documents, target)
