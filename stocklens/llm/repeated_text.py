@@ -2,8 +2,10 @@
 
 A string's name is a hash made from the names of its three thirds. Two equal windows of
 ``WINDOW`` bytes always have a pair of equally placed positions that both belong to a
-difference cover, so the names of these few positions are sorted first. Only windows that
-hold a repeated sampled name are merged into the order, and neighbours in it are compared.
+difference cover, so the names of these few positions are sorted first. Where a sampled name
+repeats, the name of all windows around it settles the inside of long copies at once. Only
+the windows near the ends of copies are named one by one, merged into the order and compared
+with their neighbours.
 """
 
 from __future__ import annotations
@@ -32,9 +34,11 @@ NAME = 81
 CHUNK_BYTES = 1 << 22
 PART_NAMES = 1 << 21
 # Sampled names only select windows, so within a part half of their bits will do.
-SAMPLE_BITS = 32
+SAMPLE = np.dtype("u4")
+CONTEXT = np.dtype([("sample", "u4"), ("name", "u8")])
+FULL_NAME = np.dtype("u8")
 
-_FACTORS = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, 6, dtype=np.uint64)) | np.uint64(1)
 
 
 class Chunk:
@@ -70,10 +74,19 @@ class Chunk:
     def sampled_names(self) -> np.ndarray:
         return mix(self.names[self.samples])
 
-    def windows(self, repeated: np.ndarray) -> np.ndarray:
-        """Starts of the windows that hold a sampled string known to be repeated."""
+    def contexts(self, samples: np.ndarray) -> np.ndarray:
+        """One name for all windows that a sampled position may stand for, cut at text ends."""
+        first = np.maximum(1 - PERIOD, -self.place[samples])
+        last = np.minimum(WINDOW - NAME, self.left[samples] - NAME)
+        total = (first * WINDOW + last).astype(np.uint64) * _FACTORS[4]
+        for k in range(4):  # overlapping strings from the first byte to the last
+            total += self.names[samples + np.minimum(first + k * NAME, last)] * _FACTORS[k]
+        return mix(total)
+
+    def windows(self, samples: np.ndarray) -> np.ndarray:
+        """Starts of the windows that one of the sampled positions stands for."""
         marks = np.zeros(len(self.place) + PERIOD + 1, np.int32)
-        marks[self.samples[repeated] + 1] = 1
+        marks[samples + 1] = 1
         seen = np.cumsum(marks)
         return np.flatnonzero((seen[PERIOD:-1] > seen[:-PERIOD - 1]) & (self.left >= WINDOW))
 
@@ -82,48 +95,81 @@ class Chunk:
         return mix(sum(self.names[starts + end] * f for end, f in zip(ends, _FACTORS)))
 
 
-def _deal(chunk: int, names: np.ndarray, parts: int, bits: int) -> pa.Table:
-    """The names' leading ``bits`` as one row of bytes for each part that some belong to."""
-    part = (names % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    filled, starts = np.unique(part[order], return_index=True)
-    names = (names >> np.uint64(64 - bits)).astype(f"u{bits // 8}")
-    blobs = [b.tobytes() for b in np.split(names[order], starts[1:])] if len(names) else []
-    return pa.table({"chunk": pa.array([chunk] * len(filled), pa.int64()),
-                     "part": pa.array(filled, pa.int64()), "data": pa.array(blobs, pa.binary())})
-
-
-def _collected(flags: pa.Table, step: str, names: np.ndarray, parts: int) -> np.ndarray:
-    """Undo ``_deal``: whether each name is repeated, in the order of ``names``."""
-    rows = flags.filter(pc.equal(flags.column("step"), step)).sort_by("part")
-    part = (names % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    counts = np.unique(part, return_counts=True)[1]
-    found = np.zeros(len(names), bool)
-    if len(names):
-        found[order] = np.concatenate([
-            np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=n).astype(bool)
-            for bits, n in zip(rows.column("data"), counts)])
-    return found
+def _short(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(32)).astype(SAMPLE)
+
 
+class Deal:
+    """A chunk's distinct names, dealt over parts; each part compares names of all chunks.
+
+    However often a chunk repeats a name, it sends it once. ``keys`` choose the part.
+    """
 
-def _mark_repeats(step: str, bits: int) -> Callable[[pa.Table], pa.Table]:
-    """Sort one part's names and mark those that equal a neighbour."""
-    def mark(rows: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(b.as_py(), f"u{bits // 8}") for b in rows.column("data")]
-        names = np.concatenate(blobs)
-        order = np.argsort(names)
-        equal = names[order][1:] == names[order][:-1]
-        repeated = np.zeros(len(names), bool)
-        repeated[order[1:]] |= equal
-        repeated[order[:-1]] |= equal
-        flags = np.split(repeated, np.cumsum([len(b) for b in blobs])[:-1])
+    def __init__(self, names: np.ndarray, parts: int, keys: np.ndarray | None = None):
+        self.names, self.first, self.inverse, self.counts = np.unique(
+            names, return_index=True, return_inverse=True, return_counts=True)
+        self.keys = self.names if keys is None else keys[self.first]
+        part = (self.keys % np.uint64(parts)).astype(np.int64)
+        self.order = np.argsort(part, kind="stable")
+        self.parts, self.starts = np.unique(part[self.order], return_index=True)
+
+    def rows(self, chunk: int, values: np.ndarray) -> pa.Table:
+        """One row of bytes for each part that some of the ``values``, one a name, belong to."""
+        blobs = [b.tobytes() for b in np.split(values[self.order], self.starts[1:])]
         return pa.table({
+            "chunk": pa.array([chunk] * len(self.parts), pa.int64()),
+            "part": pa.array(self.parts, pa.int64()),
+            "data": pa.array(blobs[:len(self.parts)], pa.binary())})
+
+    def marks(self, flags: pa.Table, step: str) -> np.ndarray:
+        """The parts' answers of one step, one for each distinct name."""
+        rows = flags.filter(pc.equal(flags.column("step"), step)).sort_by("part")
+        found = np.zeros(len(self.names), bool)
+        if len(found):
+            sizes = np.diff([*self.starts, len(found)])
+            found[self.order] = np.concatenate([
+                np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=n).astype(bool)
+                for bits, n in zip(rows.column("data"), sizes)])
+        return found
+
+    def repeated(self, flags: pa.Table, step: str) -> np.ndarray:
+        """Whether each of the names given at first occurs again, in this chunk or another."""
+        return (self.marks(flags, step) | (self.counts > 1))[self.inverse]
+
+
+def _repeats(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which names equal another one, and which equal an earlier one."""
+    order = np.argsort(names, kind="stable")
+    equal = names[order][1:] == names[order][:-1]
+    later = np.zeros(len(names), bool)
+    later[order[1:]] = equal
+    repeated = later.copy()
+    repeated[order[:-1]] |= equal
+    return repeated, later
+
+
+def _judge_contexts(values: np.ndarray) -> dict[str, np.ndarray]:
+    """Repeated contexts settle all of their windows. One of each is still compared window by
+    window where its sampled string also stands in a context of its own."""
+    repeated, later = _repeats(values["name"])
+    alone = np.unique(values["sample"][~repeated])
+    return {"contexts": repeated, "open": ~later & np.isin(values["sample"], alone)}
+
+
+def _judge(kind: np.dtype, judge: Callable[[np.ndarray], dict[str, np.ndarray]],
+           ) -> Callable[[pa.Table], pa.Table]:
+    """Compare one part's values and return the answers to the chunks that sent them."""
+    def answer(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("chunk")
+        blobs = [np.frombuffer(b.as_py(), kind) for b in rows.column("data")]
+        ends = np.cumsum([len(b) for b in blobs])[:-1]
+        return pa.concat_tables(pa.table({
             "chunk": rows.column("chunk"), "part": rows.column("part"),
             "step": pa.array([step] * len(blobs), pa.string()),
-            "data": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
+            "data": pa.array([np.packbits(f).tobytes() for f in np.split(found, ends)], pa.binary()),
+        }) for step, found in judge(np.concatenate(blobs)).items())
 
-    return mark
+    return answer
 
 
 _DEALT = "chunk long, part long, data binary"
@@ -144,20 +190,37 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")).repartition("chunk").persist()
 
     def sampled(rows: pa.Table) -> pa.Table:
-        return _deal(rows.column("chunk")[0].as_py(), Chunk(rows).sampled_names(), parts,
-                     SAMPLE_BITS)
+        deal = Deal(Chunk(rows).sampled_names(), parts)
+        return deal.rows(rows.column("chunk")[0].as_py(), _short(deal.names))
+
+    def in_context(chunk: Chunk, flags: pa.Table) -> tuple[np.ndarray, Deal]:
+        names = chunk.sampled_names()
+        again = Deal(names, parts).repeated(flags, "samples")
+        samples = chunk.samples[again]
+        return samples, Deal(chunk.contexts(samples), parts, names[again])
+
+    def contexts(rows: pa.Table, flags: pa.Table) -> pa.Table:
+        _, deal = in_context(Chunk(rows), flags)
+        values = np.empty(len(deal.names), CONTEXT)
+        values["sample"], values["name"] = _short(deal.keys), deal.names
+        return deal.rows(rows.column("chunk")[0].as_py(), values)
 
     def candidates(rows: pa.Table, flags: pa.Table) -> pa.Table:
         chunk = Chunk(rows)
-        starts = chunk.windows(_collected(flags, "samples", chunk.sampled_names(), parts))
-        return _deal(rows.column("chunk")[0].as_py(), chunk.window_names(starts), parts, 64)
+        samples, deal = in_context(chunk, flags)
+        starts = chunk.windows(samples[deal.first[deal.marks(flags, "open")]])
+        windows = Deal(chunk.window_names(starts), parts)
+        return windows.rows(rows.column("chunk")[0].as_py(), windows.names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def covered(rows: pa.Table, flags: pa.Table) -> pa.Table:
         chunk = Chunk(rows)
-        starts = chunk.windows(_collected(flags, "samples", chunk.sampled_names(), parts))
-        starts = starts[_collected(flags, "windows", chunk.window_names(starts), parts)]
+        samples, deal = in_context(chunk, flags)
+        settled = chunk.windows(samples[deal.repeated(flags, "contexts")])
+        starts = chunk.windows(samples[deal.first[deal.marks(flags, "open")]])
+        starts = starts[Deal(chunk.window_names(starts), parts).repeated(flags, "windows")]
+        starts = np.union1d(settled, starts)
         edges = np.zeros(len(chunk.place) + 1, np.int32)
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + WINDOW, -1)
@@ -174,12 +237,19 @@ def find_repeats(documents: DataFrame) -> DataFrame:
             "kept_sha256": pa.array(digests, pa.string())})
 
     by_chunk = texts.groupBy("chunk")
-    samples = checkpointed(by_chunk.applyInArrow(sampled, _DEALT).groupBy("part").applyInArrow(
-        _mark_repeats("samples", SAMPLE_BITS), _FLAGS))
-    windows = checkpointed(
-        by_chunk.cogroup(samples.groupBy("chunk")).applyInArrow(candidates, _DEALT)
-        .groupBy("part").applyInArrow(_mark_repeats("windows", 64), _FLAGS))
-    found = checkpointed(by_chunk.cogroup(samples.unionByName(windows).groupBy("chunk")).applyInArrow(
+
+    def answers(dealt: DataFrame, kind: np.dtype, judge: Callable) -> DataFrame:
+        return checkpointed(dealt.groupBy("part").applyInArrow(_judge(kind, judge), _FLAGS))
+
+    flags = answers(by_chunk.applyInArrow(sampled, _DEALT), SAMPLE,
+                    lambda names: {"samples": _repeats(names)[0]})
+    flags = flags.unionByName(answers(
+        by_chunk.cogroup(flags.groupBy("chunk")).applyInArrow(contexts, _DEALT),
+        CONTEXT, _judge_contexts))
+    flags = flags.unionByName(answers(
+        by_chunk.cogroup(flags.groupBy("chunk")).applyInArrow(candidates, _DEALT),
+        FULL_NAME, lambda names: {"windows": _repeats(names)[0]}))
+    found = checkpointed(by_chunk.cogroup(flags.groupBy("chunk")).applyInArrow(
         covered, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, "
                  "kept_sha256 string"))
     texts.unpersist()
