@@ -104,25 +104,28 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """``(src, dst)``: each text with the first text of every table bucket that it falls into.
+    """``(src, dst)``: each text with the first and last text of every table bucket it is in.
 
     ``sketches(id, n_shingles, halves)`` holds one row for each different text. Buckets are
-    never expanded into pairs of all their members. Pairs whose sizes rule out the required
+    never expanded into pairs of all their members; two leaders find links that one alone
+    misses where it resembles neither text enough. Pairs whose sizes rule out the required
     similarity are left out.
     """
-    sides = sketches.select("id", "n_shingles", F.posexplode(F.slice(
+    sides = sketches.select("id", F.posexplode(F.slice(
         "halves", 1, COLLECTIONS)).alias("i", "left"), "halves")
-    entries = sides.select("id", "n_shingles", "i", "left", F.posexplode(F.slice(
+    entries = sides.select("id", "i", "left", F.posexplode(F.slice(
         "halves", COLLECTIONS + 1, COLLECTIONS)).alias("j", "right")).select(
-        "id", "n_shingles", F.xxhash64("i", "left", "j", "right").alias("bucket"))
-    firsts = entries.groupBy("bucket").agg(
-        F.min(F.struct("id", "n_shingles")).alias("first"), F.count(F.lit(1)).alias("n"),
-    ).where("n > 1").select("bucket", "first")
-    small, large = (f(F.col("n_shingles"), F.col("first.n_shingles")) for f in (
-        F.least, F.greatest))
-    return entries.join(firsts, "bucket").where(
-        (F.col("id") != F.col("first.id")) & (100 * small >= MIN_SIMILARITY_PERCENT * large)
-    ).select(F.col("first.id").alias("src"), F.col("id").alias("dst")).distinct()
+        "id", F.xxhash64("i", "left", "j", "right").alias("bucket"))
+    leaders = entries.groupBy("bucket").agg(
+        F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    pairs = entries.join(leaders, "bucket").select(
+        "id", F.explode(F.array("first", "last")).alias("leader")).where("id <> leader").select(
+        F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct()
+    sizes = sketches.select("id", "n_shingles")
+    small, large = (f("src_size", "dst_size") for f in (F.least, F.greatest))
+    return pairs.join(sizes.toDF("src", "src_size"), "src").join(
+        sizes.toDF("dst", "dst_size"), "dst").where(
+        100 * small >= MIN_SIMILARITY_PERCENT * large).select("src", "dst")
 
 
 def similar_pairs(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
