@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.operators.industry import GROUP_KEYS, ticker_year_summary
@@ -59,9 +59,9 @@ def top_volume_tickers(stocks: DataFrame, share: float = 0.01) -> DataFrame:
         stocks.where(F.col("year").isNotNull())
         .groupBy("year", "ticker").agg(F.sum("volume").alias("est_volume"))
     )
-    totals = per_ticker.groupBy("year").agg(F.sum("est_volume").alias("total"))
+    total = F.sum("est_volume").over(Window.partitionBy("year"))
     return (
-        per_ticker.join(totals, "year")
+        per_ticker.withColumn("total", total)
         .where((F.col("total") > 0) & (F.col("est_volume") >= F.col("total") * share))
         .select("year", "ticker", "est_volume")
     )
