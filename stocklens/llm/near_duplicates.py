@@ -58,6 +58,13 @@ def table_halves(sets: list[np.ndarray]) -> np.ndarray:
     return keys
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many of the sorted hashes fall into each of 256 equal ranges, 255 at most."""
+    edges = np.arange(1, 256, dtype=np.uint64) << np.uint64(56)
+    counts = np.diff(np.searchsorted(shingles, edges), prepend=0, append=len(shingles))
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _sketch(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +80,8 @@ def _sketch(width: int):
                              pa.string()),
                     pa.array([next(keys) if len(s) else None for s in sets],
                              pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "content", "halves"])
+                    pa.array([outline(s) if len(s) else None for s in sets], pa.binary()),
+                ], ["doc_id", "n_shingles", "content", "halves", "outline"])
 
     return sketch
 
@@ -91,6 +99,22 @@ def _pack(width: int):
     return pack
 
 
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the pairs whose outlines rule out the required similarity.
+
+    Two sets share at most the smaller count of each range; a full count sets no limit.
+    """
+    for batch in batches:
+        left, right = (
+            np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, 256)
+            for name in ("left_outline", "right_outline"))
+        shared = np.minimum(left, right)
+        most = shared.sum(axis=1, dtype=np.int64)
+        total = batch.column("total").to_numpy()
+        keep = (100 * most >= MIN_SIMILARITY_PERCENT * (total - most)) | (shared == 255).any(axis=1)
+        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -103,13 +127,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """``(src, dst)``: each text with the first and last text of every table bucket it is in.
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """``(bucket, id, first, last)`` for every text and every table bucket that it shares.
 
-    ``sketches(id, n_shingles, halves)`` holds one row for each different text. Buckets are
-    never expanded into pairs of all their members; two leaders find links that one alone
-    misses where it resembles neither text enough. Pairs whose sizes rule out the required
-    similarity are left out.
+    ``sketches(id, halves)`` holds one row for each different text; ``first`` and ``last``
+    are the bucket's smallest and largest id.
     """
     sides = sketches.select("id", F.posexplode(F.slice(
         "halves", 1, COLLECTIONS)).alias("i", "left"), "halves")
@@ -118,14 +140,52 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         "id", F.xxhash64("i", "left", "j", "right").alias("bucket"))
     leaders = entries.groupBy("bucket").agg(
         F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = entries.join(leaders, "bucket").select(
+    return entries.join(leaders, "bucket")
+
+
+def leader_pairs(buckets: DataFrame) -> DataFrame:
+    """``(src, dst)``: each text with the first and last text of every bucket it is in."""
+    return buckets.select(
         "id", F.explode(F.array("first", "last")).alias("leader")).where("id <> leader").select(
         F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct()
-    sizes = sketches.select("id", "n_shingles")
-    small, large = (f("src_size", "dst_size") for f in (F.least, F.greatest))
-    return pairs.join(sizes.toDF("src", "src_size"), "src").join(
-        sizes.toDF("dst", "dst_size"), "dst").where(
-        100 * small >= MIN_SIMILARITY_PERCENT * large).select("src", "dst")
+
+
+def pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(src, dst)``: texts that share a bucket but not yet a group of ``groups(id, component)``.
+
+    Members of a bucket's largest group are paired only with the texts outside of it, so a
+    bucket full of linked texts yields few pairs or none.
+    """
+    placed = buckets.select("bucket", "id").join(groups, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component"))
+    largest = (
+        placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                               F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1").select("bucket", "largest"))
+    mixed = checkpointed(placed.join(largest, "bucket"))
+    others = mixed.where("component <> largest").select(
+        "bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    return mixed.join(others, "bucket").where(
+        "component <> other_component AND (component = largest OR id < other)").select(
+        F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")).distinct()
+
+
+def plausible_pairs(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``(src, dst)`` pairs that sizes and outlines of their sets leave possible."""
+    left, right = (
+        sketches.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{side}_size"),
+                        F.col("outline").alias(f"{side}_outline"))
+        for end, side in (("src", "left"), ("dst", "right")))
+    small, large = (f("left_size", "right_size") for f in (F.least, F.greatest))
+    kind = sketches.schema["id"].dataType.simpleString()
+    return (
+        pairs.join(left, "src").join(right, "dst")
+        .where(100 * small >= MIN_SIMILARITY_PERCENT * large)
+        .select("src", "dst", "left_outline", "right_outline",
+                (F.col("left_size") + F.col("right_size")).alias("total"))
+        .mapInArrow(_plausible, f"src {kind}, dst {kind}")
+    )
 
 
 def similar_pairs(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -151,16 +211,33 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
     texts = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     sketches = checkpointed(texts.mapInArrow(_sketch(width), (
-        f"doc_id {kind}, n_shingles long, content string, halves array<long>")))
+        f"doc_id {kind}, n_shingles long, content string, halves array<long>, "
+        "outline binary")))
     # Equal sets are one node of the graph, however many copies there are.
     nodes = checkpointed(sketches.where("content IS NOT NULL").groupBy("content").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("halves").alias("halves")))
-    pairs = checkpointed(candidate_pairs(nodes.where("id IS NOT NULL")))
-    links = similar_pairs(texts, pairs, width)
-    components = connected_components(links)
-    groups = nodes.join(components, nodes["id"] == components["node"], "left").select(
-        "content", F.coalesce("component", "id").alias("component"))
+        F.first("halves").alias("halves"), F.first("outline").alias("outline")))
+    known = nodes.where("id IS NOT NULL")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        likely = checkpointed(plausible_pairs(known, pairs))
+        return checkpointed(similar_pairs(texts, likely, width))
+
+    # Links to the leaders of buckets join most texts; the rest is compared between groups.
+    buckets = checkpointed(shared_buckets(known))
+    first = checkpointed(connected_components(links(leader_pairs(buckets))).select(
+        F.col("node").alias("id"), "component"))
+    between = links(pairs_between_groups(buckets, first))
+    for end in ("src", "dst"):
+        between = between.join(first.withColumnRenamed("id", end), end, "left").withColumn(
+            end, F.coalesce("component", end)).drop("component")
+    merged = connected_components(between).select(
+        F.col("node").alias("component"), F.col("component").alias("merged"))
+    groups = (
+        nodes.select("content", "id").join(first, "id", "left")
+        .select("content", F.coalesce("component", "id").alias("component"))
+        .join(merged, "component", "left")
+        .select("content", F.coalesce("merged", "component").alias("component")))
     own = F.coalesce(F.col("component"), F.col("doc_id"))
     return sketches.join(groups, "content", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"),
