@@ -20,6 +20,8 @@ from stocklens.sources.tables import read_table
 COLLECTIONS = 10
 HASHES = 3
 MIN_SIMILARITY_PERCENT = 80
+# Texts on either side of a bucket's largest group that its other members are compared with.
+LEADERS = 2
 
 _SEEDS = mix(np.arange(1, 2 * COLLECTIONS * HASHES + 1, dtype=np.uint64))
 
@@ -151,10 +153,11 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(src, dst)``: texts that share a bucket but not yet a group of ``groups(id, component)``.
+    """``(src, dst)``: pairs of texts that share a bucket but no group of ``groups(id, component)``.
 
-    Members of a bucket's largest group are paired only with the texts outside of it, so a
-    bucket full of linked texts yields few pairs or none.
+    In every bucket of more than one group, each text meets LEADERS texts of the bucket's
+    largest group and as many from outside of it. Every bucket draws its own, so two texts that
+    share many buckets have many chances to meet, and pairs grow in proportion to the texts.
     """
     placed = buckets.select("bucket", "id").join(groups, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
@@ -164,11 +167,16 @@ def pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
                                F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("bucket", "largest"))
     mixed = checkpointed(placed.join(largest, "bucket"))
-    others = mixed.where("component <> largest").select(
-        "bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    return mixed.join(others, "bucket").where(
-        "component <> other_component AND (component = largest OR id < other)").select(
-        F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")).distinct()
+    draws = [
+        F.min(F.when(side, F.struct(
+            F.xxhash64("bucket", "id", F.lit(draw)).alias("order"), "id", "component")))
+        for side in (F.col("component") == F.col("largest"), F.col("component") != F.col("largest"))
+        for draw in range(LEADERS)]
+    leaders = mixed.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("leaders"))
+    return mixed.join(leaders, "bucket").select("id", "component", F.explode(
+        "leaders").alias("leader")).where("component <> leader.component").select(
+        F.least("id", "leader.id").alias("src"),
+        F.greatest("id", "leader.id").alias("dst")).distinct()
 
 
 def plausible_pairs(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -205,7 +213,8 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
 
     Documents are linked when their sets of ``width``-word shingles have a Jaccard similarity
     of 0.8 or more. ``component_id`` is the smallest doc_id reachable over links, and only
-    that document is kept. Texts without words are linked with nothing. Documents without a
+    that document is kept. Pairs grow in proportion to the texts, so among very many texts whose
+    similarity is just below 0.8, a rare link may be missed. Texts without words are linked with nothing. Documents without a
     doc_id are linked only with equal texts.
     """
     texts = documents.select("doc_id", "text")
@@ -223,7 +232,7 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
         likely = checkpointed(plausible_pairs(known, pairs))
         return checkpointed(similar_pairs(texts, likely, width))
 
-    # Links to the leaders of buckets join most texts; the rest is compared between groups.
+    # Links to the leaders of buckets join most texts; groups that share buckets meet again.
     buckets = checkpointed(shared_buckets(known))
     first = checkpointed(connected_components(links(leader_pairs(buckets))).select(
         F.col("node").alias("id"), "component"))
