@@ -213,9 +213,11 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
 
     Documents are linked when their sets of ``width``-word shingles have a Jaccard similarity
     of 0.8 or more. ``component_id`` is the smallest doc_id reachable over links, and only
-    that document is kept. Pairs grow in proportion to the texts, so among very many texts whose
-    similarity is just below 0.8, a rare link may be missed. Texts without words are linked with nothing. Documents without a
+    that document is kept. Texts without words are linked with nothing. Documents without a
     doc_id are linked only with equal texts.
+
+    Compared pairs grow in proportion to the texts. Among very many texts whose similarity is
+    just below 0.8, a rare link may therefore be missed.
     """
     texts = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
