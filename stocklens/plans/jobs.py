@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocklens.operators import industry as industry_ops
 from stocklens.operators import trends as trend_ops
@@ -33,12 +32,12 @@ def run_stock_stats(stocks: DataFrame, output: str) -> DataFrame:
     return stats
 
 
-def run_industry_report(stocks: DataFrame, output: str, weighted: bool = False) -> DataFrame:
+def run_industry_report(stocks: DataFrame, output: str, weighted: bool = False,
+                        sector_descending: bool = False) -> DataFrame:
     """Industry report lines ordered by sector, then industry change descending."""
     report = checkpointed(industry_ops.industry_report(stocks, weighted=weighted))
-    ordered = report.orderBy(F.col("sector"), F.col("industry_change_percentage").desc(),
-                             F.col("industry"), F.col("year"))
-    write_lines(ordered.select(industry_report_line()), output)
+    write_lines(industry_ops.order_industries(report, sector_descending).select(
+        industry_report_line()), output)
     return report
 
 
