@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.word_hashes import NON_SPACE, hash_words, mix, text_slices, window_hashes
@@ -20,8 +20,10 @@ from stocklens.sources.tables import read_table
 COLLECTIONS = 10
 HASHES = 3
 MIN_SIMILARITY_PERCENT = 80
-# Texts on either side of a bucket's largest group that its other members are compared with.
-LEADERS = 2
+# Larger buckets are compared in blocks of about this many texts, each pair of blocks by itself.
+BLOCK = 512
+# Outlines of so many pairs are compared at a time.
+PAIRS_AT_ONCE = 1 << 15
 
 _SEEDS = mix(np.arange(1, 2 * COLLECTIONS * HASHES + 1, dtype=np.uint64))
 
@@ -101,22 +103,73 @@ def _pack(width: int):
     return pack
 
 
-def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the pairs whose outlines rule out the required similarity.
+def may_be_similar(left: np.ndarray, right: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Which pairs of outlines leave the required similarity possible.
 
-    Two sets share at most the smaller count of each range; a full count sets no limit.
+    Two sets of ``total`` hashes share at most the smaller count of each range; a full count
+    sets no limit.
     """
+    shared = np.minimum(left, right)
+    most = shared.sum(axis=1, dtype=np.int64)
+    return (100 * most >= MIN_SIMILARITY_PERCENT * (total - most)) | (shared == 255).any(axis=1)
+
+
+def _outlines(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 256)
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the pairs whose outlines rule out the required similarity."""
     for batch in batches:
-        left, right = (
-            np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, 256)
-            for name in ("left_outline", "right_outline"))
-        shared = np.minimum(left, right)
-        most = shared.sum(axis=1, dtype=np.int64)
-        total = batch.column("total").to_numpy()
-        keep = (100 * most >= MIN_SIMILARITY_PERCENT * (total - most)) | (shared == 255).any(axis=1)
+        keep = may_be_similar(*(_outlines(batch.column(name)) for name in (
+            "left_outline", "right_outline")), batch.column("total").to_numpy())
         yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each cell's outsiders with its members, for rows sorted by cell."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        cells = table.column("cell").to_numpy()
+        # The last cell may go on in the next batch.
+        done = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
+        rest = table.slice(done)
+        yield from _cell_pairs(table.slice(0, done))
+    if rest is not None:
+        yield from _cell_pairs(rest)
+
+
+def _cell_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    if not len(table):
+        return
+    table = table.combine_chunks()
+    cells, text, group, size, outsider, in_largest = (table.column(name).to_numpy() for name in (
+        "cell", "text", "group", "n_shingles", "outsider", "in_largest"))
+    outlines, ids = _outlines(table.column("outline")), table.column("id").combine_chunks()
+    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+    found, n_found = [], 0
+    for first, last in zip(starts, [*starts[1:], len(cells)]):
+        role = outsider[first:last]
+        a, b = first + np.flatnonzero(role), first + np.flatnonzero(~role)
+        small = np.minimum(size[a][:, None], size[b])
+        large = np.maximum(size[a][:, None], size[b])
+        i, j = np.nonzero((group[a][:, None] != group[b])
+                          & (in_largest[b] | (text[a][:, None] < text[b]))
+                          & (100 * small >= MIN_SIMILARITY_PERCENT * large))
+        found.append((a[i], b[j]))
+        n_found += len(i)
+        if n_found >= PAIRS_AT_ONCE or last == len(cells):
+            left, right = (np.concatenate(side) for side in zip(*found))
+            for at in range(0, len(left), PAIRS_AT_ONCE):
+                x, y = left[at:at + PAIRS_AT_ONCE], right[at:at + PAIRS_AT_ONCE]
+                keep = may_be_similar(outlines[x], outlines[y], size[x] + size[y])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(x[keep])), ids.take(pa.array(y[keep]))], ["a", "b"])
+            found, n_found = [], 0
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -152,31 +205,52 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
         F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct()
 
 
-def pairs_between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(src, dst)``: pairs of texts that share a bucket but no group of ``groups(id, component)``.
+def pairs_between_groups(buckets: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(src, dst)``: all pairs of texts that share a bucket but no group of
+    ``groups(id, component)``, except those that ``sketches(id, n_shingles, outline)`` rule out.
 
-    In every bucket of more than one group, each text meets LEADERS texts of the bucket's
-    largest group and as many from outside of it. Every bucket draws its own, so two texts that
-    share many buckets have many chances to meet, and pairs grow in proportion to the texts.
+    Members of a bucket's largest group are paired only with the texts outside of it, so a
+    bucket full of linked texts yields few pairs or none. Of buckets with the same members one
+    is compared. Large buckets are cut into cells, which any task can compare.
     """
     placed = buckets.select("bucket", "id").join(groups, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
-    largest = (
-        placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                               F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1").select("bucket", "largest"))
-    mixed = checkpointed(placed.join(largest, "bucket"))
-    draws = [
-        F.min(F.when(side, F.struct(
-            F.xxhash64("bucket", "id", F.lit(draw)).alias("order"), "id", "component")))
-        for side in (F.col("component") == F.col("largest"), F.col("component") != F.col("largest"))
-        for draw in range(LEADERS)]
-    leaders = mixed.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("leaders"))
-    return mixed.join(leaders, "bucket").select("id", "component", F.explode(
-        "leaders").alias("leader")).where("component <> leader.component").select(
-        F.least("id", "leader.id").alias("src"),
-        F.greatest("id", "leader.id").alias("dst")).distinct()
+    mixed = (
+        placed.groupBy("bucket", "component").agg(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        .groupBy("bucket").agg(
+            F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+            F.count(F.lit(1)).alias("groups"), F.bit_xor("members").alias("members"))
+        .where("groups > 1").groupBy("members", "n").agg(
+            F.min(F.struct("bucket", "largest")).alias("one"))
+        .select("one.bucket", F.col("one.largest.component").alias("largest"),
+                F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+                F.ceil((F.col("n") - F.col("one.largest.n")) / BLOCK).cast("int")
+                .alias("outside_blocks")))
+
+    def cells(own: str, others: str, key: tuple[str, str]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(others) - 1), lambda k: F.xxhash64(
+            "bucket", *(k.cast("long") if part == "k" else F.pmod("text", own) for part in key)))
+
+    def roles(outsider: bool, found: Column) -> Column:
+        return F.transform(found, lambda cell: F.struct(
+            cell.alias("cell"), F.lit(outsider).alias("outsider")))
+
+    members = placed.join(mixed, "bucket").select(
+        "*", F.xxhash64("id").alias("text"), (F.col("component") == F.col("largest"))
+        .alias("in_largest"))
+    as_member = roles(False, cells("blocks", "outside_blocks", ("k", "own")))
+    as_outsider = roles(True, cells("outside_blocks", "blocks", ("own", "k")))
+    dealt = members.select(
+        "id", "text", F.xxhash64("component").alias("group"), "in_largest",
+        F.inline(F.when(F.col("in_largest"), as_member).otherwise(
+            F.concat(as_member, as_outsider))))
+    kind = sketches.schema["id"].dataType.simpleString()
+    return (
+        dealt.join(sketches.select("id", "n_shingles", "outline"), "id")
+        .repartition("cell").sortWithinPartitions("cell")
+        .mapInArrow(_compare_cells, f"a {kind}, b {kind}")
+        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
 
 
 def plausible_pairs(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -215,9 +289,6 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
     of 0.8 or more. ``component_id`` is the smallest doc_id reachable over links, and only
     that document is kept. Texts without words are linked with nothing. Documents without a
     doc_id are linked only with equal texts.
-
-    Compared pairs grow in proportion to the texts. Among very many texts whose similarity is
-    just below 0.8, a rare link may therefore be missed.
     """
     texts = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -230,15 +301,15 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
         F.first("halves").alias("halves"), F.first("outline").alias("outline")))
     known = nodes.where("id IS NOT NULL")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        likely = checkpointed(plausible_pairs(known, pairs))
-        return checkpointed(similar_pairs(texts, likely, width))
+    def links(likely: DataFrame) -> DataFrame:
+        return checkpointed(similar_pairs(texts, checkpointed(likely), width))
 
-    # Links to the leaders of buckets join most texts; groups that share buckets meet again.
+    # Links to the leaders of buckets join most texts; the rest is compared between groups.
     buckets = checkpointed(shared_buckets(known))
-    first = checkpointed(connected_components(links(leader_pairs(buckets))).select(
+    first = checkpointed(connected_components(links(
+        plausible_pairs(known, leader_pairs(buckets)))).select(
         F.col("node").alias("id"), "component"))
-    between = links(pairs_between_groups(buckets, first))
+    between = links(pairs_between_groups(buckets, first, known))
     for end in ("src", "dst"):
         between = between.join(first.withColumnRenamed("id", end), end, "left").withColumn(
             end, F.coalesce("component", end)).drop("component")
