@@ -9,58 +9,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens.llm.repeated_text import Deal
 from stocklens.llm.word_hashes import NON_SPACE, hash_words, mix, text_slices
+from stocklens.session import checkpointed
 from stocklens.sources.tables import read_table
 
-# Both models count words and word pairs in the same hashed vocabulary of this many entries.
-ENTRIES = 1 << 20
 # How many counts the word model is worth when a word pair is rare.
 PRIOR = 4.0
+# Texts are scored in chunks, and n-grams counted in parts, of about this many bytes of text.
+CHUNK_BYTES = PART_BYTES = 1 << 23
 
+_COUNTED = np.dtype([("name", "u8"), ("n", "i8")])
+_PAIR = np.uint64(1 << 63)
+# The word before a text's first one.
+_START = np.uint64(0)
 
-def _entries(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per slice: the entries of words, of pairs with the word before, of that word, and where
-    the texts' words begin. A text's first word is paired with a mark for the start."""
-    for part in text_slices(texts):
-        words = hash_words(part, NON_SPACE)
-        before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[:len(words.hashes)]
-        starts = words.first[:-1]
-        before[starts[starts < words.first[1:]]] = 0
-        pairs = mix(before * np.uint64(3) + words.hashes)
-        yield tuple((h % np.uint64(ENTRIES)).astype(np.int64) for h in (
-            words.hashes, pairs, before)) + (words.first,)
-
-
-def count_entries(documents: DataFrame) -> DataFrame:
-    """``(kind, entry, n)``: how often words (0) and word pairs (1) occur in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, ENTRIES), np.int64)
-        for batch in batches:
-            for words, pairs, _, _ in _entries(batch.column("text")):
-                for kind, found in enumerate((words, pairs)):
-                    totals[kind] += np.bincount(found, minlength=ENTRIES)
-        kind, entry = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kind), pa.array(entry), pa.array(totals[kind, entry])], ["kind", "entry", "n"])
-
-    return documents.select("text").mapInArrow(count, "kind long, entry long, n long").groupBy(
-        "kind", "entry").agg(F.sum("n").alias("n"))
-
-
-def train_model(documents: DataFrame) -> np.ndarray:
-    """The summed counts as a table of ``2 x ENTRIES`` numbers, whatever the corpus size."""
-    table = np.zeros((2, ENTRIES), np.float32)
-    kind, entry, n = (column.to_numpy() for column in count_entries(documents).toArrow().columns)
-    table[kind, entry] = n
-    return table
 
+def _names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of each text's start, of all words and of all word pairs; the place of the word
+    before each word among the first two; and how many words each text has.
 
-def _losses(model: np.ndarray, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
+    Names are 63-bit hashes, and the highest bit tells pairs from words. A text's first word is
+    paired with its start.
+    """
+    words, before, n_words, at = [], [], [], 0
+    for part in text_slices(texts):
+        found = hash_words(part, NON_SPACE)
+        n_words.append(np.diff(found.first))
+        # A start goes before the words of every text that has some.
+        starts = found.first[:-1][n_words[-1] > 0]
+        words.append(np.insert(found.hashes >> np.uint64(1), starts, _START))
+        own = np.ones(len(words[-1]), bool)
+        own[starts + np.arange(len(starts))] = False
+        before.append(at + np.flatnonzero(own) - 1)
+        at += len(own)
+    if not words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    singles, places = np.concatenate(words), np.concatenate(before)
+    pairs = mix(singles[places] * np.uint64(3) + singles[places + 1]) | _PAIR
+    return np.concatenate([singles, pairs]), places, np.concatenate(n_words)
+
+
+def _dealt(deal: Deal, chunk: int) -> pa.Table:
+    values = np.empty(len(deal.names), _COUNTED)
+    values["name"], values["n"] = deal.names, deal.counts
+    return deal.rows(chunk, values)
+
+
+def _count_part(rows: pa.Table) -> pa.Table:
+    """Add up one part's n-grams and answer each chunk with their counts in both models.
+
+    Chunks below 0 belong to the target and need no answer. One more row, without a chunk,
+    holds the part's numbers of target words, of all words and of different words.
+    """
+    blobs = [np.frombuffer(b.as_py(), _COUNTED) for b in rows.column("data")]
+    values = np.concatenate(blobs)
+    names, inverse = np.unique(values["name"], return_inverse=True)
+    of_target = np.repeat(rows.column("chunk").to_numpy() < 0, [len(b) for b in blobs])
+    totals = np.zeros((len(names), 2), np.int64)
+    np.add.at(totals, (inverse, np.where(of_target, 0, 1)), values["n"])
+    word = (names < _PAIR) & (names != _START)
+    chunks, data = [None], [np.array([*totals[word].sum(axis=0), word.sum()], np.int64).tobytes()]
+    ends = np.cumsum([len(b) for b in blobs])
+    for chunk, blob, end in zip(rows.column("chunk").to_pylist(), blobs, ends):
+        if chunk >= 0:
+            chunks.append(chunk)
+            data.append(totals[inverse[end - len(blob):end]].tobytes())
+    return pa.table({"chunk": pa.array(chunks, pa.int64()),
+                     "part": pa.array([rows.column("part")[0].as_py()] * len(chunks), pa.int64()),
+                     "data": pa.array(data, pa.binary())})
+
+
+def _losses(counts: np.ndarray, places: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
     """Negative log-probability of each word after the word before it."""
-    single, double = model
-    word = (single[words] + 1.0) / (single.sum(dtype=np.float64) + ENTRIES)
-    return -np.log((double[pairs] + PRIOR * word) / (np.maximum(
-        single[before], double[pairs]) + PRIOR))
+    pairs = counts[len(counts) - len(places):]
+    word = (counts[places + 1] + 1.0) / (total + vocabulary + 1.0)
+    return -np.log((pairs + PRIOR * word) / (counts[places] + PRIOR))
 
 
 def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -70,28 +94,60 @@ def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
     Losses are means per word in nats; ``score`` is the target's minus the background's, so
     the documents most like the target have the lowest scores. Texts without words, null or
     empty ones among them, have null losses and scores.
+
+    Every word and word pair has a count of its own. A chunk of texts sends each of its n-grams
+    once to the part that counts it, however frequent it is, and gets the totals back.
     """
-    models = documents.sparkSession.sparkContext.broadcast(
-        (train_model(target), train_model(documents)))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, parts = size // CHUNK_BYTES + 1, size // PART_BYTES + 1
+    texts = documents.select("doc_id", "text", F.pmod(
+        F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition("chunk").persist()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for words, pairs, before, first in _entries(batch.column("text")):
-                n = np.diff(first)
-                means = []
-                for model in models.value:
-                    sums = np.concatenate([[0.0], np.cumsum(_losses(model, words, pairs, before))])
-                    means.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(n, 1))
-                columns = [pa.array(v, mask=n == 0) for v in (*means, means[0] - means[1])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(n)), pa.array(n), *columns],
-                    ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-                at += len(n)
+            for part in text_slices(batch.column("text")):
+                names, _, _ = _names(batch.column("text").slice(part.first, part.last - part.first))
+                yield from _dealt(Deal(names, parts), -1).to_batches()
+
+    def count_chunk(rows: pa.Table) -> pa.Table:
+        names, _, _ = _names(rows.column("text").combine_chunks())
+        return _dealt(Deal(names, parts), rows.column("chunk")[0].as_py())
+
+    dealt = "chunk long, part long, data binary"
+    by_chunk = texts.groupBy("chunk")
+    counts = checkpointed(
+        by_chunk.applyInArrow(count_chunk, dealt)
+        .unionByName(target.select("text").mapInArrow(count_target, dealt))
+        .groupBy("part").applyInArrow(_count_part, dealt))
+    # One short row for each part.
+    target_words, all_words, vocabulary = (int(n) for n in np.sum([
+        np.frombuffer(row.data, np.int64) for row in counts.where("chunk IS NULL").collect()]
+        or [[0, 0, 0]], axis=0))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        names, places, n = _names(rows.column("text").combine_chunks())
+        deal = Deal(names, parts)
+        found = np.zeros((len(deal.names), 2), np.int64)
+        if len(found):
+            found[deal.order] = np.frombuffer(b"".join(
+                answers.sort_by("part").column("data").to_pylist()), np.int64).reshape(-1, 2)
+        ends = np.cumsum(n)
+        means = []
+        for model, total in enumerate((target_words, all_words)):
+            sums = np.concatenate([[0.0], np.cumsum(_losses(
+                found[deal.inverse, model], places, total, vocabulary))])
+            means.append((sums[ends] - sums[ends - n]) / np.maximum(n, 1))
+        return pa.table({
+            "doc_id": rows.column("doc_id"), "n_words": pa.array(n, pa.int64()),
+            **{name: pa.array(v, mask=n == 0) for name, v in zip(
+                ("target_loss", "background_loss", "score"), (*means, means[0] - means[1]))}})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, (
-        f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"))
+    scored = checkpointed(by_chunk.cogroup(counts.where("chunk IS NOT NULL").groupBy("chunk"))
+                          .applyInArrow(score, (
+        f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")))
+    texts.unpersist()
+    return scored
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
