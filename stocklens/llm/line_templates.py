@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens.llm.near_duplicates import group_documents
 from stocklens.llm.text_counts import let, words_of
 from stocklens.session import checkpointed
 from stocklens.sources.tables import read_table
 
-# A line is boilerplate when one of its templates stands between MIN_CONTEXTS different pairs
-# of neighbouring lines, and in at least MIN_SPREAD contexts per document. Lines that recur
-# only because their whole document was copied keep the same neighbours and stay.
-MIN_CONTEXTS = 5
+# A line is boilerplate when one of its templates stands in this many unrelated documents.
+# Near-duplicates of each other count as one document, however many there are.
+MIN_DOCUMENTS = 5
+# It must also have at least this many unrelated documents per line.
 MIN_SPREAD = 0.4
 # Shorter lines say too little to be a template.
 MIN_TOKENS = 3
@@ -50,26 +51,43 @@ def template_keys(line: Column) -> Column:
     return let(words_of(F.regexp_replace(line, VARIABLE, "<*>")), leaves)
 
 
-def template_occurrences(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, template, context)`` for every template of every line."""
+def recurring_lines(documents: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line, leaf)`` of the lines whose number of tokens and leading tokens
+    recur often enough for a template."""
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    numbered = documents.select("doc_id", F.explode(F.array(lines)).alias("lines")).select(
-        "doc_id", F.posexplode(F.transform("lines", lambda line, i: F.struct(
-            line.alias("line"), F.xxhash64(
-                F.get(F.col("lines"), i - 1), F.lit("|"), F.get(F.col("lines"), i + 1))
-            .alias("context")))).alias("line_no", "entry"))
-    return numbered.select("doc_id", "line_no", F.explode(
-        template_keys(F.col("entry.line"))).alias("template"), "entry.context")
+
+    def branch(tokens: Column) -> Column:
+        return F.when(F.size(tokens) >= MIN_TOKENS, F.xxhash64(F.size(tokens), F.transform(
+            F.slice(tokens, 1, DEPTH), lambda t: F.regexp_replace(t, VARIABLE, "<*>"))))
+
+    numbered = documents.select("doc_id", F.posexplode(lines).alias("line_no", "line")).withColumn(
+        "leaf", let(words_of(F.col("line")), branch)).where("leaf IS NOT NULL")
+    leaves = numbered.groupBy("leaf").count().where(F.col("count") >= MIN_DOCUMENTS)
+    return numbered.join(leaves, "leaf", "left_semi").select("doc_id", "line_no", "line", "leaf")
+
+
+def template_occurrences(documents: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, template, origin)`` for every template that may recur.
+
+    ``origin`` is the same for documents that are near-duplicates of each other.
+    """
+    lines = checkpointed(recurring_lines(documents))
+    origins = group_documents(documents.join(
+        lines.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("doc_id").agg(
+        F.min("component_id").alias("origin"))
+    placed = checkpointed(lines.join(origins, "doc_id"))
+    return placed.select("doc_id", "line_no", F.explode(template_keys(F.col("line"))).alias(
+        "template"), "origin")
 
 
 def recurring_templates(occurrences: DataFrame) -> DataFrame:
-    """``(template, n_contexts, n_lines)`` of the templates that count as boilerplate."""
-    # Counting by context first keeps a template of very many lines out of a single task.
-    by_context = occurrences.groupBy("template", "context").count()
-    return by_context.groupBy("template").agg(
-        F.count(F.lit(1)).alias("n_contexts"), F.sum("count").alias("n_lines"),
-    ).where((F.col("n_contexts") >= MIN_CONTEXTS)
-            & (F.col("n_contexts") >= MIN_SPREAD * F.col("n_lines")))
+    """``(template, n_documents)`` of the templates that count as boilerplate."""
+    # Counting by origin first keeps a template of very many lines out of a single task.
+    by_origin = occurrences.groupBy("template", "origin").count()
+    return by_origin.groupBy("template").agg(
+        F.count(F.lit(1)).alias("n_documents"), F.sum("count").alias("n_lines")).where(
+        (F.col("n_documents") >= MIN_DOCUMENTS)
+        & (F.col("n_documents") >= MIN_SPREAD * F.col("n_lines")))
 
 
 def boilerplate_lines(documents: DataFrame) -> DataFrame:
