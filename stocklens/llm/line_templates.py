@@ -13,8 +13,6 @@ from stocklens.sources.tables import read_table
 # A line is boilerplate when one of its templates stands in this many unrelated documents.
 # Near-duplicates of each other count as one document, however many there are.
 MIN_DOCUMENTS = 5
-# It must also have at least this many unrelated documents per line.
-MIN_SPREAD = 0.4
 # Shorter lines say too little to be a template.
 MIN_TOKENS = 3
 # Leading tokens on the way down the tree, and the length from which half a line's tokens
@@ -84,10 +82,8 @@ def recurring_templates(occurrences: DataFrame) -> DataFrame:
     """``(template, n_documents)`` of the templates that count as boilerplate."""
     # Counting by origin first keeps a template of very many lines out of a single task.
     by_origin = occurrences.groupBy("template", "origin").count()
-    return by_origin.groupBy("template").agg(
-        F.count(F.lit(1)).alias("n_documents"), F.sum("count").alias("n_lines")).where(
-        (F.col("n_documents") >= MIN_DOCUMENTS)
-        & (F.col("n_documents") >= MIN_SPREAD * F.col("n_lines")))
+    return by_origin.groupBy("template").agg(F.count(F.lit(1)).alias("n_documents")).where(
+        F.col("n_documents") >= MIN_DOCUMENTS)
 
 
 def boilerplate_lines(documents: DataFrame) -> DataFrame:
