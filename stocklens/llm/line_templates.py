@@ -19,6 +19,9 @@ MIN_TOKENS = 3
 # may vary.
 DEPTH = 2
 MIN_VARIABLE_TOKENS = 16
+# A token varies where it stands in fewer than MIN_DOCUMENTS documents of its leaf, or in less
+# than this share of them. Of a shorter line's tokens, two thirds must not vary.
+MIN_SHARE = 0.2
 # A token with a digit in it.
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*"
 
@@ -64,18 +67,47 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     return numbered.join(leaves, "leaf", "left_semi").select("doc_id", "line_no", "line", "leaf")
 
 
+def variable_templates(lines: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, template, origin)``: each line with its varying tokens left open.
+
+    ``lines(line_id, doc_id, line_no, line, leaf, origin)`` are those of recurring leaves.
+    """
+    tokens = lines.select("line_id", "doc_id", "line_no", "leaf", "origin", F.posexplode(words_of(
+        F.regexp_replace("line", VARIABLE, "<*>"))).alias("at", "token"))
+    # A document's copies count once, so they can't make its own tokens look fixed.
+    counts = tokens.groupBy("leaf", "at", "token", "origin").agg(F.lit(1).alias("one")).groupBy(
+        "leaf", "at", "token").agg(F.count("one").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+    sizes = lines.groupBy("leaf", "origin").agg(F.lit(1).alias("one")).groupBy("leaf").agg(
+        F.count("one").alias("size"))
+    fixed = counts.join(sizes, "leaf").select(
+        "leaf", "at", "token", (F.col("n") >= MIN_SHARE * F.col("size")).alias("frequent"))
+    place = F.xxhash64("at", "token")
+    kinds = {"known": F.col("frequent").isNotNull(), "frequent": F.col("frequent")}
+    found = tokens.join(fixed, ["leaf", "at", "token"], "left").groupBy(
+        "line_id", "doc_id", "line_no", "leaf", "origin").agg(
+        F.count(F.lit(1)).alias("n"), *(F.struct(
+            F.count(F.when(is_fixed, 1)).alias("n"),
+            F.bit_xor(F.when(is_fixed, place)).alias("tokens")).alias(kind)
+            for kind, is_fixed in kinds.items()))
+    needed = F.when(F.col("n") >= MIN_VARIABLE_TOKENS, F.col("n") / 2).otherwise(F.col("n") * 2 / 3)
+    return found.select("doc_id", "line_no", "origin", needed.alias("needed"), "leaf", F.explode(
+        F.array(*kinds)).alias("kept")).where("kept.n >= needed").select(
+        "doc_id", "line_no", F.xxhash64("leaf", "kept.tokens").alias("template"), "origin")
+
+
 def template_occurrences(documents: DataFrame) -> DataFrame:
     """``(doc_id, line_no, template, origin)`` for every template that may recur.
 
     ``origin`` is the same for documents that are near-duplicates of each other.
     """
-    lines = checkpointed(recurring_lines(documents))
+    lines = checkpointed(recurring_lines(documents).withColumn(
+        "line_id", F.monotonically_increasing_id()))
     origins = group_documents(documents.join(
         lines.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("doc_id").agg(
         F.min("component_id").alias("origin"))
     placed = checkpointed(lines.join(origins, "doc_id"))
     return placed.select("doc_id", "line_no", F.explode(template_keys(F.col("line"))).alias(
-        "template"), "origin")
+        "template"), "origin").unionByName(variable_templates(placed))
 
 
 def recurring_templates(occurrences: DataFrame) -> DataFrame:
