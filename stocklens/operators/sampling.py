@@ -11,6 +11,8 @@ from stocklens.session import checkpointed
 
 # Different rows are numbered within this many hash buckets, each by one task.
 BUCKETS = 4096
+# Copies of one row are numbered in blocks of this many, which any task can take.
+BLOCK = 1 << 16
 
 
 def number_rows(df: DataFrame) -> DataFrame:
@@ -30,10 +32,14 @@ def number_rows(df: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     first = F.col("_offset") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
     # There are at most BUCKETS offsets, whatever the number of rows.
-    return checkpointed(
-        distinct.join(F.broadcast(offsets), "_bucket").withColumn("_first", first)
-        .select(*cols, F.explode(F.sequence("_first", F.col("_first") + F.col("_copies") - 1))
-                .alias("_row")))
+    placed = distinct.join(F.broadcast(offsets), "_bucket").withColumn("_first", first).withColumn(
+        "_end", F.col("_first") + F.col("_copies"))
+    blocks = placed.select(*cols, "_end", F.explode(F.sequence(
+        "_first", F.col("_end") - 1, F.lit(BLOCK).cast("long"))).alias("_start"))
+    # With a fixed number of partitions, few short rows that stand for many copies stay apart.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(blocks.repartition(partitions, "_start").select(*cols, F.explode(F.sequence(
+        "_start", F.least(F.col("_start") + BLOCK, "_end") - 1)).alias("_row")))
 
 
 def sample_exact(numbered: DataFrame, n_draws: int, seed: int = 42) -> DataFrame:

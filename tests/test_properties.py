@@ -7,7 +7,7 @@ from collections import Counter
 
 
 import pytest
-
+from pyspark.sql import functions as F
 
 from stocklens.operators import approx, sampling
 from stocklens.operators.annual import annual_summary
@@ -30,6 +30,14 @@ def odd_dir(data_root):
     return str(data_root / "odd")
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id < 999990, 0, id) AS value")
+    numbered = sampling.number_rows(rows)
+    assert numbered.agg(F.count("_row"), F.countDistinct("_row"), F.min("_row"), F.max("_row")
+                        ).first()[:] == (1_000_000, 1_000_000, 0, 999_999)
+    assert numbered.where("value = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_upsample_laws(spark, small_dir):
     stocks = load_stocks(spark, small_dir)
     n = stocks.count()
