@@ -21,7 +21,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 STATES = len(ALPHABET) + 1  # all other characters share state 0
 
 # Documents whose words train the models, and the mean log-likelihood ratio per character
-# pair (in nats) from which a string counts as random.
+# pair (in nats) from which a string counts as random. On held-out strings of 20 characters
+# this ratio has the fewest errors, with or without digits among them.
 TRAINING_DOCUMENTS = 2000
 MIN_RATIO = 0.5
 
@@ -76,7 +77,8 @@ def labelled_words(documents: DataFrame, n_documents: int = TRAINING_DOCUMENTS)
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random over ordinary.
 
-    Both first-order Markov models add one to each count. The table has ``STATES ** 2``
+    Both first-order Markov models add one to each count. A character after itself counts for
+    neither, so ruled lines and drawn-out words are not random. The table has ``STATES ** 2``
     entries whatever the number of samples.
     """
     from math import log
@@ -88,7 +90,7 @@ def train_ratios(samples: DataFrame) -> list[float]:
         counts[row["is_random"]][row["pair"]] += row["count"]
     totals = {label: [sum(table[s * STATES:(s + 1) * STATES]) for s in range(STATES)]
               for label, table in counts.items()}
-    return [log(counts[True][i] / totals[True][i // STATES])
+    return [0.0 if i // STATES == i % STATES else log(counts[True][i] / totals[True][i // STATES])
             - log(counts[False][i] / totals[False][i // STATES]) for i in range(STATES**2)]
 
 
@@ -116,8 +118,8 @@ def secret_spans(text: Column, ratios: list[float], min_ratio: float = MIN_RATIO
         return F.concat(*(labelled(s, i, kind) for i, (kind, s) in enumerate(found.items())))
 
     def random(text: Column, shaped: Column) -> Column:
-        return labelled(F.filter(match_spans(text, RANDOM), lambda s: F.regexp_like(
-            s["found"], F.lit("[0-9]")) & (mean_ratio(s["found"], ratios) >= min_ratio)
+        return labelled(F.filter(match_spans(text, RANDOM), lambda s: (
+            mean_ratio(s["found"], ratios) >= min_ratio)
             & ~F.exists(shaped, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))),
             len(SHAPES), "random")
 
