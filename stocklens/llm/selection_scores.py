@@ -19,7 +19,8 @@ PRIOR = 4.0
 # Texts are scored in chunks, and n-grams counted in parts, of about this many bytes of text.
 CHUNK_BYTES = PART_BYTES = 1 << 23
 
-_COUNTED = np.dtype([("name", "u8"), ("n", "i8")])
+# Most counts are small, so they are sent packed.
+_CODEC = "zstd"
 _PAIR = np.uint64(1 << 63)
 # The word before a text's first one.
 _START = np.uint64(0)
@@ -51,9 +52,9 @@ def _names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _dealt(deal: Deal, chunk: int) -> pa.Table:
-    values = np.empty(len(deal.names), _COUNTED)
-    values["name"], values["n"] = deal.names, deal.counts
-    return deal.rows(chunk, values)
+    # Names and counts stand apart, as only the counts can be compressed.
+    return deal.rows(chunk, deal.names).append_column(
+        "n", deal.rows(chunk, deal.counts.astype(np.int64)).column("data"))
 
 
 def _count_part(rows: pa.Table) -> pa.Table:
@@ -62,19 +63,20 @@ def _count_part(rows: pa.Table) -> pa.Table:
     Chunks below 0 belong to the target and need no answer. One more row, without a chunk,
     holds the part's numbers of target words, of all words and of different words.
     """
-    blobs = [np.frombuffer(b.as_py(), _COUNTED) for b in rows.column("data")]
-    values = np.concatenate(blobs)
-    names, inverse = np.unique(values["name"], return_inverse=True)
+    blobs = [np.frombuffer(b.as_py(), np.uint64) for b in rows.column("data")]
+    n = np.frombuffer(b"".join(rows.column("n").to_pylist()), np.int64)
+    names, inverse = np.unique(np.concatenate(blobs), return_inverse=True)
     of_target = np.repeat(rows.column("chunk").to_numpy() < 0, [len(b) for b in blobs])
     totals = np.zeros((len(names), 2), np.int64)
-    np.add.at(totals, (inverse, np.where(of_target, 0, 1)), values["n"])
+    np.add.at(totals, (inverse, np.where(of_target, 0, 1)), n)
     word = (names < _PAIR) & (names != _START)
     chunks, data = [None], [np.array([*totals[word].sum(axis=0), word.sum()], np.int64).tobytes()]
     ends = np.cumsum([len(b) for b in blobs])
     for chunk, blob, end in zip(rows.column("chunk").to_pylist(), blobs, ends):
         if chunk >= 0:
             chunks.append(chunk)
-            data.append(totals[inverse[end - len(blob):end]].tobytes())
+            data.append(pa.compress(
+                totals[inverse[end - len(blob):end]].T.tobytes(), _CODEC, asbytes=True))
     return pa.table({"chunk": pa.array(chunks, pa.int64()),
                      "part": pa.array([rows.column("part")[0].as_py()] * len(chunks), pa.int64()),
                      "data": pa.array(data, pa.binary())})
@@ -113,12 +115,13 @@ def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
         names, _, _ = _names(rows.column("text").combine_chunks())
         return _dealt(Deal(names, parts), rows.column("chunk")[0].as_py())
 
-    dealt = "chunk long, part long, data binary"
+    answered = "chunk long, part long, data binary"
+    dealt = f"{answered}, n binary"
     by_chunk = texts.groupBy("chunk")
     counts = checkpointed(
         by_chunk.applyInArrow(count_chunk, dealt)
         .unionByName(target.select("text").mapInArrow(count_target, dealt))
-        .groupBy("part").applyInArrow(_count_part, dealt))
+        .groupBy("part").applyInArrow(_count_part, answered))
     # One short row for each part.
     target_words, all_words, vocabulary = (int(n) for n in np.sum([
         np.frombuffer(row.data, np.int64) for row in counts.where("chunk IS NULL").collect()]
@@ -129,8 +132,10 @@ def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
         deal = Deal(names, parts)
         found = np.zeros((len(deal.names), 2), np.int64)
         if len(found):
-            found[deal.order] = np.frombuffer(b"".join(
-                answers.sort_by("part").column("data").to_pylist()), np.int64).reshape(-1, 2)
+            sizes = np.diff([*deal.starts, len(found)]).tolist()
+            found[deal.order] = np.concatenate([
+                np.frombuffer(pa.decompress(data, 16 * size, _CODEC), np.int64).reshape(2, size).T
+                for data, size in zip(answers.sort_by("part").column("data").to_pylist(), sizes)])
         ends = np.cumsum(n)
         means = []
         for model, total in enumerate((target_words, all_words)):
