@@ -120,13 +120,13 @@ def prove_rows(rows: DataFrame, group: str, key: str) -> DataFrame:
     subroots = checkpointed(subroots)
     top_links, top = _grow(_numbered(subroots.select(
         F.lit(TOP).alias("tree"), F.col("tree").alias("key"), "node", "digest"), "key"))
+    no_path = F.array().cast("array<struct<left: binary, right: binary>>")
     root = top.first()
     if root is None:  # no rows at all
         return rows.select(F.struct("*").alias("row"), F.lit("").alias("subroot"),
-                           F.lit("").alias("root"), F.array().alias("path"))
+                           F.lit("").alias("root"), no_path.alias("path"))
     here = F.struct(F.lit(root.node.tree).alias("tree"), F.lit(root.node.level).alias("level"),
                     F.lit(root.node.at).cast("long").alias("at"))
-    no_path = F.array().cast("array<struct<left: binary, right: binary>>")
     all_links = reduce(DataFrame.unionByName, links + top_links, leaves.limit(0).select(
         "node", F.col("node").alias("ancestor"), no_path.alias("path")))
     # Parents find their paths first; the many leaves then take over those of their parents.
