@@ -11,6 +11,8 @@ from stocklens.session import checkpointed
 
 # Neighbouring nodes that share a parent.
 ARITY = 3
+# Levels of the tree that one shuffle builds.
+SPAN = 3
 # The tree over the roots of all groups. Names of groups' own trees start with "=" or are "".
 TOP = "top"
 
@@ -57,34 +59,62 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def _grow(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Put a parent over every ``ARITY`` neighbours until each tree has one node left.
+    """Put parents over every ``ARITY`` neighbours until each tree has one node left.
 
-    ``nodes(tree, at, n, node, digest)`` are the lowest ones. Returns the links
-    ``(node, ancestor, path)`` of each level and the roots ``(tree, node, digest)``.
+    ``nodes(tree, at, n, node, digest)`` are the lowest ones. Each shuffle gathers enough
+    neighbours for ``SPAN`` levels. Returns for each shuffle the links ``(node, ancestor,
+    path)`` up to that ancestor, and the roots ``(tree, node, digest)`` of all trees.
     """
+    together = ARITY**SPAN
     size = nodes.agg(F.max("n")).first()[0] or 0
-    links, roots, level = [], [nodes.where("n = 1").select("tree", "node", "digest")], 0
+    links, roots, height = [], [nodes.where("n = 1").select("tree", "node", "digest")], 0
     while size > 1:
-        size, level = -(-size // ARITY), level + 1
-        runs = nodes.where("n > 1").groupBy("tree", F.expr(f"at DIV {ARITY}").alias("at")).agg(
-            F.ceil(F.min("n") / ARITY).alias("n"),
+        size, height = -(-size // together), height + 1
+        runs = nodes.where("n > 1").groupBy("tree", F.expr(f"at DIV {together}").alias("at")).agg(
+            F.min("n").alias("n"),
             F.sort_array(F.collect_list(F.struct("at", "node", "digest"))).alias("members"))
-        nodes = checkpointed(runs.select(
-            "tree", "at", "n", F.struct("tree", F.lit(level).alias("level"), "at").alias("node"),
-            F.sha2(F.array_join("members.digest", ""), 256).alias("digest"), "members"))
-
-        def packed(first: Column, length: Column | int) -> Column:
-            return F.unhex(F.array_join(F.slice("members.digest", first, length), ""))
-
-        links.append(nodes.select(
-            F.col("node").alias("ancestor"), "members", F.posexplode("members").alias("i", "member")
-        ).select("member.node", "ancestor", F.array(F.struct(
-            packed(F.lit(1), F.col("i")).alias("left"),
-            packed(F.col("i") + 2, F.lit(ARITY)).alias("right"))).alias("path")))
+        runs = runs.withColumn("level0", F.col("members.digest"))
+        for i in range(SPAN):
+            runs = runs.withColumn(f"level{i + 1}", F.when(_has_level(i), _parents(
+                F.col(f"level{i}"))).otherwise(F.col(f"level{i}")))
+        runs = checkpointed(runs.withColumn(
+            "node", F.struct("tree", F.lit(height).alias("level"), "at")))
+        links.append(runs.select("*", F.posexplode("members").alias("i", "member")).select(
+            "member.node", F.col("node").alias("ancestor"), _steps(F.col("i")).alias("path")))
+        nodes = runs.select("tree", "at", F.ceil(F.col("n") / together).alias("n"), "node",
+                            F.col(f"level{SPAN}")[0].alias("digest"))
         roots.append(nodes.where("n = 1").select("tree", "node", "digest"))
     return links, reduce(DataFrame.unionByName, roots)
 
 
+def _has_level(i: int) -> Column:
+    """Whether a tree of ``n`` nodes has several nodes, and so parents, ``i`` levels higher."""
+    return F.col("n") > ARITY**i
+
+
+def _parents(digests: Column) -> Column:
+    """The digests of every ``ARITY`` neighbours together; the last ones may be fewer."""
+    last = F.ceil(F.size(digests) / ARITY).cast("int") - 1
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.sha2(F.array_join(
+        F.slice(digests, i * ARITY + 1, ARITY), ""), 256))
+
+
+def _steps(i: Column) -> Column:
+    """The path from member ``i`` of a run to the node above the run, from the run's levels."""
+    steps = []
+    for level in range(SPAN):
+        place = F.floor(i / ARITY**level).cast("int")
+        before = place % ARITY
+
+        def packed(first: Column, length: Column, digests: str = f"level{level}") -> Column:
+            return F.unhex(F.array_join(F.slice(digests, first, length), ""))
+
+        steps.append(F.when(_has_level(level), F.struct(
+            packed(place - before + 1, before).alias("left"),
+            packed(place + 2, ARITY - 1 - before).alias("right"))))
+    return F.filter(F.array(*steps), lambda step: step.isNotNull())
+
+
 def _paths_to_root(links: DataFrame, root: Column, height: int) -> DataFrame:
     """Let every link reach ``root`` by pointer jumping: each round joins the links to
     themselves, which doubles their length and appends the ancestor's path to the node's.
