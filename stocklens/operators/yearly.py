@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.numeric import round2
-from stocklens.operators.annual import annual_summary
+from stocklens.functions.numeric import percent_change, round2, year_of
+from stocklens.functions.time import micros_at_midnight
+from stocklens.operators.annual import annual_summary, first_close, last_close
 
 
 def yearly_stock_stats(stocks: DataFrame) -> DataFrame:
@@ -69,3 +70,37 @@ def daily_with_year_stats(stocks: DataFrame) -> DataFrame:
         *[dated[c] for c in dated.columns],
         "first_close", "last_close", "min_low", "max_high", "avg_volume",
     )
+
+
+STATS = ["percent_change", "min_price", "max_price", "avg_volume"]
+
+
+def restated_yearly_stats(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """The yearly statistics that changed after the year was reported, with both versions.
+
+    A year is reported at 00:00 UTC on 4 January of the next year from the price rows received
+    until then. Both versions come out of one aggregation of the prices, before the join to the
+    listings: a stock's figures are the same under each of its names.
+    """
+    fields = ["close", "low", "high", "volume"]
+    report = micros_at_midnight(F.make_date(F.col("year") + 1, F.lit(1), F.lit(4)))
+    in_time = F.unix_micros("received_at") <= report
+    rows = prices.withColumn("year", year_of(F.col("date"))).where("year IS NOT NULL").select(
+        "ticker", "year", "date", *fields, in_time.alias("in_time"),
+        *(F.when(in_time, F.col(c)).alias(f"old_{c}") for c in fields))
+
+    def stats(old: str) -> list[Column]:
+        change = percent_change(first_close(f"{old}close"), last_close(f"{old}close"))
+        return [round2(change).alias(f"{old}percent_change"),
+                F.min(f"{old}low").alias(f"{old}min_price"),
+                F.max(f"{old}high").alias(f"{old}max_price"),
+                round2(F.avg(f"{old}volume")).alias(f"{old}avg_volume")]
+
+    changed = ~F.col("reported")
+    for name in STATS:
+        changed = changed | ~F.col(name).eqNullSafe(F.col(f"old_{name}"))
+    both = rows.groupBy("ticker", "year").agg(
+        F.bool_or("in_time").alias("reported"), *stats(""), *stats("old_")).where(changed)
+    names = listings.select("ticker", "name").distinct()
+    return both.join(names, "ticker").select(
+        "ticker", "name", "year", "reported", *(c for n in STATS for c in (f"old_{n}", n)))

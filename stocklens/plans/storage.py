@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens.operators.annual import annual_summary
 from stocklens.operators.sampling import number_rows, upsample
 from stocklens.plans.inputs import load_stocks
-from stocklens.schema import STOCKS_SCHEMA
+from stocklens.schema import STOCK_COLUMNS, STOCKS_SCHEMA
 from stocklens.session import new_work_path
+from stocklens.sources.catalog import write_bucketed_table
 from stocklens.sources.sinks import read_delimited, write_delimited, write_partitioned
+from stocklens.sources.stock_files import read_lines_validated
+from stocklens.sources.tables import read_stock_lines
+from stocklens.streaming.tables import BatchAppendTable
+
+BY_TICKER_TABLE = "stocks_by_ticker"
 
 
 def prepare_stocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,3 +60,38 @@ def upsample_stocks(spark: SparkSession, data_dir: str, output: str | None = Non
     for fraction, name in [(0.5, "x1.5"), (1.0, "x2")]:
         write_delimited(upsample(stocks, fraction, seed), f"{output}/{name}")
     return read_delimited(spark, f"{output}/x1.5", STOCKS_SCHEMA)
+
+
+def stocks_by_ticker_table(spark: SparkSession, data_dir: str, name: str = BY_TICKER_TABLE,
+                           location: str | None = None) -> DataFrame:
+    """Store the stocks table in the catalog, bucketed by ticker, and return the annual summary
+    computed from it. Such summaries and joins by ticker read whole buckets without a shuffle."""
+    write_bucketed_table(load_stocks(spark, data_dir), name, "ticker", ["ticker", "date"],
+                         location or new_work_path(spark, name))
+    return annual_summary(spark.table(name))
+
+
+def add_missing_days(stored: BatchAppendTable, candidates: DataFrame) -> None:
+    """Append the candidates whose ticker and date the stored stocks table lacks.
+
+    The rows count only once the append is committed. A run that was stopped before leaves the
+    table as it was, and the next one replaces what it had written.
+    """
+    spark = candidates.sparkSession
+    # The many bars of one day are merged before they are shuffled.
+    present = stored.read(spark).select("ticker", "date").distinct()
+    missing = candidates.where("ticker IS NOT NULL").join(present, ["ticker", "date"], "left_anti")
+    stored.append(missing.select(*STOCK_COLUMNS), stored.last_batch(spark) + 1)
+
+
+def backfill_stocks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the missing days of the stored stocks table from the stock files.
+
+    The table under ``root`` is made from prices and listings if there is none yet. Days that it
+    has stay as they are, so a second run adds nothing. Returns the whole table.
+    """
+    stored = BatchAppendTable(root or new_work_path(spark, "stocks-table"))
+    if stored.last_batch(spark) < 0:
+        stored.append(load_stocks(spark, data_dir), 0)
+    add_missing_days(stored, read_lines_validated(read_stock_lines(spark, data_dir)))
+    return stored.read(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocklens.operators import yearly as ops
 from stocklens.operators.annual import annual_summary as summarize
 from stocklens.plans.inputs import load_stocks
+from stocklens.sources.tables import read_listings, read_prices
 
 # DuckDB reference for yearly_stock_stats over views price_history and company_listings.
 STOCKS_SQL = """
@@ -50,6 +51,32 @@ FROM (
 )
 """
 
+RESTATED_YEARLY_STATS_SQL = """
+WITH stocks AS (
+  SELECT p.*, CAST(year(p.date) AS INTEGER) AS year, l.name,
+         timezone('UTC', p.received_at) <= make_date(CAST(year(p.date) + 1 AS BIGINT), 1, 4) AS in_time
+  FROM price_history p JOIN company_listings l ON p.ticker = l.ticker WHERE p.date IS NOT NULL
+), stats AS (
+  SELECT ticker, name, year, old,
+         min({'d': date, 'c': close}) FILTER (WHERE close IS NOT NULL).c AS a,
+         max({'d': date, 'c': close}) FILTER (WHERE close IS NOT NULL).c AS b,
+         min(low) AS min_price, max(high) AS max_price, round(avg(volume), 2) AS avg_volume
+  FROM stocks JOIN (VALUES (true), (false)) v(old) ON in_time OR NOT old
+  GROUP BY ticker, name, year, old
+), rounded AS (
+  SELECT *, round(CASE WHEN a <> 0 THEN (b - a) / a * 100 END, 2) + 0.0 AS percent_change
+  FROM stats
+)
+SELECT n.ticker, n.name, n.year, o.ticker IS NOT NULL AS reported,
+       o.percent_change, n.percent_change, o.min_price, n.min_price,
+       o.max_price, n.max_price, o.avg_volume, n.avg_volume
+FROM (FROM rounded WHERE NOT old) n LEFT JOIN (FROM rounded WHERE old) o
+  ON n.ticker = o.ticker AND n.name IS NOT DISTINCT FROM o.name AND n.year = o.year
+WHERE o.ticker IS NULL OR n.percent_change IS DISTINCT FROM o.percent_change
+   OR n.min_price IS DISTINCT FROM o.min_price OR n.max_price IS DISTINCT FROM o.max_price
+   OR n.avg_volume IS DISTINCT FROM o.avg_volume
+"""
+
 
 def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and year: closes, unrounded change, price range, volume and row count."""
@@ -74,3 +101,8 @@ def change_by_year_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_with_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily stocks row annotated with its stock's yearly figures."""
     return ops.daily_with_year_stats(load_stocks(spark, data_dir))
+
+
+def restated_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly statistics that late or revised price rows changed after they were reported."""
+    return ops.restated_yearly_stats(read_prices(spark, data_dir), read_listings(spark, data_dir))

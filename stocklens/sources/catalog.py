@@ -50,6 +50,18 @@ def register_stock_table(spark: SparkSession, name: str, location: str) -> DataF
     return spark.table(name)
 
 
+def write_bucketed_table(rows: DataFrame, name: str, key: str, order: list[str],
+                         location: str) -> None:
+    """Store ``rows`` as catalog table ``name``, in files by the hash of ``key``.
+
+    Replaces a table of that name. Rows are gathered by key first, so each bucket is one file.
+    Later groupings and joins by the key need no shuffle.
+    """
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(buckets, key).write.mode("overwrite").option("path", location)
+     .bucketBy(buckets, key).sortBy(*order).saveAsTable(name))
+
+
 def read_stocks_inferred(spark: SparkSession, location: str) -> DataFrame:
     """Read the stock files with header names and types inferred from the values.
 

@@ -60,6 +60,11 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     lines.write.mode(mode).text(path)
 
 
+def preview(rows: DataFrame, n: int = 20) -> None:
+    """Print the first ``n`` rows in full width, to look at a result before using it."""
+    rows.show(n, truncate=False)
+
+
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Parquet split into one folder per value of ``column``.
 

@@ -7,6 +7,9 @@ parallel with no shuffle, and one bad line never fails a job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,23 +93,39 @@ def read_lines_lenient(lines: DataFrame) -> DataFrame:
     return split_lines(lines, lenient=True).select("path", "line_no", *_typed_columns())
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    split = split_lines(lines)
-    typed = split.select("path", "line_no", "line", "ok_shape", _once(
+def _typed(lines: DataFrame) -> DataFrame:
+    """Data lines with their typed fields, and ``ok_shape``."""
+    return split_lines(lines).select("path", "line_no", "line", "ok_shape", _once(
         F.struct(*_typed_columns())).alias("typed")).select("path", "line_no", "line", "ok_shape",
                                                             "typed.*")
+
+
+def _checked(lines: DataFrame, required: Sequence[str] = CHECKED_FIELDS) -> DataFrame:
     reason = F.when(~F.col("ok_shape"), F.lit("field_count"))
-    for name in CHECKED_FIELDS:
+    for name in required:
         reason = reason.when(F.col(name).isNull(), F.lit(name))
-    return typed.withColumn("reason", reason)
+    return _typed(lines).withColumn("reason", reason)
 
 
-def read_lines_validated(lines: DataFrame) -> DataFrame:
-    """Typed rows of the well-formed lines whose numbers and dates all convert."""
-    checked = _checked(lines)
+def read_lines_validated(lines: DataFrame, required: Sequence[str] = CHECKED_FIELDS) -> DataFrame:
+    """Typed rows of the well-formed lines whose ``required`` fields all convert; other fields
+    that do not convert are null."""
+    checked = _checked(lines, required)
     return checked.where(F.col("reason").isNull()).select("path", "line_no", *HEADER_FIELDS)
 
 
+def read_lines_for(lines: DataFrame, uses: dict[str, Sequence[str]]) -> DataFrame:
+    """Typed rows of the well-formed lines from a single parse, for several uses at once.
+
+    ``uses`` names the fields that each use needs. Column ``for_<use>`` tells whether they all
+    convert in a row; rows that are of no use are dropped.
+    """
+    typed = _typed(lines).where("ok_shape").select(*HEADER_FIELDS, *(
+        reduce(Column.__and__, (F.col(name).isNotNull() for name in fields)).alias(f"for_{use}")
+        for use, fields in uses.items()))
+    return typed.where(reduce(Column.__or__, (F.col(f"for_{use}") for use in uses)))
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every rejected data line, exactly as stored, with the reason it failed."""
     checked = _checked(lines)
