@@ -34,15 +34,19 @@ def well_formed(line: Column, raw: Column, sep: str, n_fields: int) -> Column:
     return (F.size(raw) == n_fields) & (F.array_join(raw, sep) == line)
 
 
+def field_pattern(sep: str, lenient: bool = True) -> str:
+    """The pattern of a separator and the field after it, which is its only group."""
+    return f"{re.escape(sep)}({_field_pattern(sep, lenient)})"
+
+
 def raw_fields(line: Column, sep: str, lenient: bool = False) -> Column:
     """The line's fields, still quoted, as an array of strings.
 
     The separator is put in front of the line so that every field match starts at a
     separator; a separator inside a quoted field is consumed by the quoted match.
     """
-    s = re.escape(sep)
-    pattern = f"{s}({_field_pattern(sep, lenient)})"
-    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+    return F.regexp_extract_all(
+        F.concat(F.lit(sep), line), F.lit(field_pattern(sep, lenient)), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -24,10 +24,13 @@ def trend_clusters(changes: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     changes, one dimension per calendar year, with missing years as 0.
 
     The year list is the distinct years of ``changes`` (bounded by the calendar); the
-    vectors are built by a pivot and the model is fitted with distributed k-means.
+    vectors are built by a pivot and the model is fitted with distributed k-means. Without
+    changes there are no rows.
     """
     changes = checkpointed(changes)
     years = sorted(r[0] for r in changes.select("year").distinct().collect())
+    if not years:  # k-means needs a dimension
+        return changes.select("ticker", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("n_years"))
     wide = (
         changes.groupBy("ticker").pivot("year", years).agg(F.first(scaled_change(F.col("c"))))
         .fillna(0.0)

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from stocklens.functions.numeric import percent_change, round2
 
 KEYS = ["ticker", "name", "year"]
+STATE_SCHEMA = (
+    "ticker string, name string, year int, first struct<d: date, c: double>, "
+    "last struct<d: date, c: double>, min_low double, max_high double, volume_sum long, "
+    "volume_n long, n_rows long")
 
 
 def partial_state(stocks: DataFrame) -> DataFrame:
@@ -51,16 +55,6 @@ def merge_states(*states: DataFrame) -> DataFrame:
     )
 
 
-def update_state(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """The state after ``delta``: touched keys are merged, untouched keys carried over."""
-    if old is None:
-        return delta
-    null_safe = [old[k].eqNullSafe(delta[k]) for k in KEYS]
-    touched = old.join(delta.select(*KEYS), null_safe, "left_semi")
-    kept = old.join(delta.select(*KEYS), null_safe, "left_anti")
-    return kept.unionByName(merge_states(touched, delta))
-
-
 def stats_of_state(state: DataFrame) -> DataFrame:
     """Yearly statistics per stock from a state table."""
     avg = F.when(F.col("volume_n") > 0, F.col("volume_sum") / F.col("volume_n"))

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,75 +11,66 @@ from stocklens.operators import incremental as inc
 from stocklens.operators.joins import to_stocks
 from stocklens.session import checkpointed, new_work_path
 from stocklens.sources.tables import read_listings, read_prices
+from stocklens.streaming.tables import last_commit, write_commit
 
 
 class YearlyStatsStore:
-    """A versioned statistics table under ``root``.
+    """A stored table of yearly statistics under ``root``, kept as mergeable state.
 
-    Version ``n`` holds the mergeable state and the statistics derived from it. A run
-    reads only price rows received after the last committed run, merges their state
-    into the stored one and writes version ``n + 1``; the commit record, holding the
-    latest ``received_at`` processed, is written last. A run stopped midway leaves no
-    commit, and running again rewrites the same version from the same inputs.
+    The state of each year lies in a folder of its own for each version. A run reads only the
+    price rows received after the last committed run and writes new versions of the years
+    that they touch; the commit record is written last. It names the version of every year
+    and the latest ``received_at`` processed. A run stopped midway leaves no commit, and
+    running again rewrites the same versions from the same inputs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list[dict]:
-        try:
-            rows = (self.spark.read.option("recursiveFileLookup", "true")
-                    .text(f"{self.root}/commits").collect())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted((json.loads(r.value) for r in rows), key=lambda c: c["version"])
-
-    def last_commit(self) -> dict | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
+    def _state(self, versions: dict[str, int]) -> DataFrame:
+        """The state of the given years in the given versions."""
+        if not versions:
+            return self.spark.createDataFrame([], inc.STATE_SCHEMA)
+        paths = [f"{self.root}/state/year={y}/version={v}" for y, v in versions.items()]
+        return self.spark.read.option("basePath", f"{self.root}/state").parquet(*paths).drop("version")
 
     def stats(self) -> DataFrame:
-        commit = self.last_commit()
+        commit = last_commit(self.spark, self.root)
         if commit is None:
             raise ValueError("no run has been committed yet")
-        return self.spark.read.parquet(f"{self.root}/stats/v{commit['version']}")
+        return inc.stats_of_state(self._state(commit["years"]))
 
     def run(self, prices: DataFrame, listings: DataFrame,
             received_before: dt.datetime | None = None) -> DataFrame:
         """Process the rows received since the last run (and before ``received_before``)."""
-        commit = self.last_commit()
-        version = 1 if commit is None else commit["version"] + 1
+        commit = last_commit(self.spark, self.root) or {"batch": 0, "through": None, "years": {}}
+        version = commit["batch"] + 1
         new_rows = prices
-        # Arrival instants are compared as microseconds since the epoch, so the bound
-        # means the same instant whatever the session time zone.
-        if commit is not None and commit["processed_through"] is not None:
-            arrived, through = F.unix_micros("received_at"), F.lit(commit["processed_through"])
+        # The bound is a constant timestamp, so the scan skips files of earlier arrivals.
+        if commit["through"] is not None:
+            arrived, through = F.col("received_at"), F.timestamp_micros(F.lit(commit["through"]))
             # Rows may still arrive with the last processed instant: only those that were
             # stored with the commit have been counted.
-            counted = self.spark.read.parquet(f"{self.root}/last_instant/v{commit['version']}")
+            counted = self.spark.read.parquet(f"{self.root}/last_instant/v{commit['batch']}")
             new_rows = prices.where(arrived > through).unionByName(
                 prices.where(arrived == through).exceptAll(counted.select(*prices.columns)))
         if received_before is not None:
             new_rows = new_rows.where(F.col("received_at") < F.lit(received_before))
-        bound = new_rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        old = None
-        if commit is not None:
-            old = self.spark.read.parquet(f"{self.root}/state/v{commit['version']}")
+        through = new_rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        if through is None:
+            through = commit["through"]
         delta = checkpointed(inc.partial_state(to_stocks(new_rows, listings)))
-        state_path = f"{self.root}/state/v{version}"
-        inc.update_state(old, delta).write.mode("overwrite").parquet(state_path)
-        state = self.spark.read.parquet(state_path)
-        inc.stats_of_state(state).write.mode("overwrite").parquet(f"{self.root}/stats/v{version}")
-        through = bound if bound is not None else (
-            commit["processed_through"] if commit else None)
-        prices.where(F.unix_micros("received_at") == F.lit(through)).write.mode(
+        touched = [str(r.year) for r in delta.select("year").distinct().collect()]
+        old = self._state({y: v for y, v in commit["years"].items() if y in touched})
+        (inc.merge_states(old, delta).withColumn("version", F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "version").parquet(f"{self.root}/state"))
+        prices.where(F.col("received_at") == F.timestamp_micros(F.lit(through))).write.mode(
             "overwrite").parquet(f"{self.root}/last_instant/v{version}")
-        record = json.dumps({"version": version, "processed_through": through})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write \
-            .mode("overwrite").text(f"{self.root}/commits/v{version}")
+        write_commit(self.spark, self.root, {
+            "batch": version, "through": through,
+            "years": commit["years"] | dict.fromkeys(touched, version)})
         return self.stats()
 
 

@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from stocklens.sources.stock_files import read_lines_lenient
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-def file_lines(spark: SparkSession, table: str) -> DataFrame:
-    """``(path, line_no, line)`` rows of a text table; ``line_no`` is unknown (null) since
-    lines are read in parallel splits. The file path picks each line's dialect."""
-    return spark.table(table).select(
-        # Files lie in one folder per original path, named path=<original path>.
-        F.regexp_extract("_metadata.file_path", r"path=([^/]*)", 1).alias("path"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.col("value").alias("line"),
-    )
+from stocklens.functions.delimited import BOM, DATE_RE, DECIMAL_RE, WHOLE_RE, field_pattern
+from stocklens.sources.stock_files import HEADER_FIELDS, PRICE_FIELDS
+
+
+def typed_lines_sql(files: str) -> str:
+    """SQL for the typed rows of every data line of text table ``files``, as
+    :func:`stocklens.sources.stock_files.read_lines_lenient` gives them."""
+    def by_dialect(build: Callable[[str], str]) -> str:
+        return f"if(semicolons, {build(';')}, {build(',')})"
+
+    def typed(i: int, name: str) -> str:
+        field, trimmed = f"get(fields, {i})", f"trim(get(fields, {i}))"
+        if name in PRICE_FIELDS:
+            number = f"try_cast({trimmed} AS DOUBLE)"
+            return f"CASE WHEN {field} RLIKE r'{DECIMAL_RE}' AND abs({number}) < DOUBLE('Infinity') THEN {number} END"
+        if name in ("volume", "year"):
+            kind = "BIGINT" if name == "volume" else "INT"
+            return f"CASE WHEN {field} RLIKE r'{WHOLE_RE}' THEN try_cast({trimmed} AS {kind}) END"
+        if name == "date":
+            return f"CASE WHEN {field} RLIKE r'{DATE_RE}' THEN try_cast({field} AS DATE) END"
+        return f"nullif({field}, '')"
+
+    columns = ",\n  ".join(f"{typed(i, name)} AS {name}" for i, name in enumerate(HEADER_FIELDS))
+    return f"""
+SELECT
+  {columns}
+FROM (
+  SELECT transform(raw, f -> if(startswith(f, '"'), replace(
+    regexp_replace(regexp_replace(f, '^"', ''), '"$', ''), '""', '"'), f)) AS fields
+  FROM (
+    SELECT regexp_replace(regexp_replace(value, '^{BOM}', ''), r'\r$', '') AS text,
+           _metadata.file_path RLIKE r'path=[^/]*[.]ssv/' AS semicolons
+    FROM {files}
+  )
+  LATERAL VIEW explode(array(regexp_extract_all(
+    concat({by_dialect(lambda s: f"'{s}'")}, text), {by_dialect(lambda s: f"r'{field_pattern(s)}'")}, 1))) AS raw
+  WHERE text <> '' AND text <> {by_dialect(lambda s: f"'{s.join(HEADER_FIELDS)}'")}
+)"""
 
 
 def write_stock_files(lines: DataFrame, location: str) -> None:
@@ -32,8 +59,9 @@ def register_stock_table(spark: SparkSession, name: str, location: str) -> DataF
 
     ``<name>_files`` is an external text table over the location, never a copy of its
     rows; ``name`` is a view over it that parses every data line leniently into the
-    twelve typed columns (fields that do not convert are null). Any earlier table or
-    view of either name is dropped first, so rows are never duplicated.
+    twelve typed columns (fields that do not convert are null). Both belong to the catalog,
+    so every session can query them. Any earlier table or view of either name is dropped
+    first, so rows are never duplicated.
     """
     files = f"{name}_files"
     spark.catalog.dropTempView(name)
@@ -45,8 +73,7 @@ def register_stock_table(spark: SparkSession, name: str, location: str) -> DataF
         f"CREATE TABLE {files} USING text "
         f"OPTIONS (path '{location}', recursiveFileLookup 'true')"
     )
-    typed = read_lines_lenient(file_lines(spark, files)).drop("path", "line_no")
-    typed.createOrReplaceTempView(name)
+    spark.sql(f"CREATE VIEW {name} AS {typed_lines_sql(files)}")
     return spark.table(name)
 
 

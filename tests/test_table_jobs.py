@@ -5,7 +5,7 @@ from __future__ import annotations
 from stocklens.operators.industry import industry_report
 from stocklens.operators.yearly import yearly_stock_stats
 from stocklens.plans import table_jobs
-from stocklens.sources.stock_files import read_lines_lenient
+from stocklens.sources.stock_files import read_lines_lenient, read_lines_validated
 from stocklens.sources.tables import read_stock_lines
 from tests.oracle import rows_of
 
@@ -19,7 +19,7 @@ def test_table_replaces_an_older_one_and_equals_the_lenient_scan(spark, data_roo
     for _ in range(2):
         assert rows_of(table_jobs.stock_catalog_table(spark, data_dir).collect()) == expected
     assert spark.sql("SELECT count(*) FROM stocks").first()[0] == len(expected)
-    assert not spark.catalog.tableExists("spark_catalog.default.stocks")
+    assert rows_of(spark.newSession().table("stocks").collect()) == expected
 
 
 def test_table_jobs_match_dataframe_jobs(spark, small_dir):
@@ -33,4 +33,10 @@ def test_table_jobs_match_dataframe_jobs(spark, small_dir):
 
 def test_inferred_reader_names_columns(spark, small_dir):
     df = table_jobs.read_stock_lines_inferred(spark, small_dir)
-    assert "close" in df.columns and "path" not in df.columns and df.count() > 0
+    assert "close" in df.columns and "path" not in df.columns
+    lines = [r.line.lstrip("\ufeff") for r in read_stock_lines(spark, small_dir).collect()]
+    known = read_lines_validated(read_stock_lines(spark, small_dir))
+    tickers = {r.ticker for r in known.select("ticker").distinct().collect()}
+    found = {r.ticker for r in df.select("ticker").distinct().collect()}
+    assert tickers - {None} <= found
+    assert df.count() <= sum(bool(line.strip()) for line in lines)
