@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.repeated_text import Deal
@@ -51,32 +50,59 @@ def _names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([singles, pairs]), places, np.concatenate(n_words)
 
 
-def _dealt(deal: Deal, chunk: int) -> pa.Table:
-    # Names and counts stand apart, as only the counts can be compressed.
-    return deal.rows(chunk, deal.names).append_column(
-        "n", deal.rows(chunk, deal.counts.astype(np.int64)).column("data"))
+def _pack(names: np.ndarray) -> bytes:
+    """Sorted names as their compressed differences, whose high bytes are mostly zero."""
+    steps = np.diff(names, prepend=np.uint64(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), _CODEC, asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(data, 8 * n, _CODEC), np.uint8)
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, n).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _unpack_counts(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 16 * n, _CODEC), np.int64).reshape(2, n)
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(counts).tobytes(), _CODEC, asbytes=True)
+
+
+_DEALT = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("size", pa.int64()),
+                    ("names", pa.binary()), ("counts", pa.binary())])
+
+
+def _dealt(chunk: int, names: np.ndarray, of_target: np.ndarray, parts: int) -> pa.Table:
+    """A chunk's different names with their numbers in target texts and in all texts, one row
+    for each part that counts some of them."""
+    deal = Deal(names, parts)
+    counts = np.stack([np.bincount(deal.inverse[of_target], minlength=len(deal.names)), deal.counts])
+    places = np.split(deal.order, deal.starts[1:])
+    return pa.table([
+        [chunk] * len(deal.parts), deal.parts, [len(p) for p in places],
+        [_pack(deal.names[p]) for p in places], [_pack_counts(counts[:, p]) for p in places],
+    ], schema=_DEALT)
 
 
 def _count_part(rows: pa.Table) -> pa.Table:
     """Add up one part's n-grams and answer each chunk with their counts in both models.
 
-    Chunks below 0 belong to the target and need no answer. One more row, without a chunk,
-    holds the part's numbers of target words, of all words and of different words.
+    One more row, without a chunk, holds the part's numbers of target words, of all words and
+    of different words.
     """
-    blobs = [np.frombuffer(b.as_py(), np.uint64) for b in rows.column("data")]
-    n = np.frombuffer(b"".join(rows.column("n").to_pylist()), np.int64)
+    sizes = rows.column("size").to_pylist()
+    blobs, counts = (list(map(unpack, rows.column(name).to_pylist(), sizes)) for name, unpack in (
+        ("names", _unpack), ("counts", _unpack_counts)))
     names, inverse = np.unique(np.concatenate(blobs), return_inverse=True)
-    of_target = np.repeat(rows.column("chunk").to_numpy() < 0, [len(b) for b in blobs])
-    totals = np.zeros((len(names), 2), np.int64)
-    np.add.at(totals, (inverse, np.where(of_target, 0, 1)), n)
+    totals = np.zeros((2, len(names)), np.int64)
+    for total, n in zip(totals, np.concatenate(counts, axis=1)):
+        np.add.at(total, inverse, n)
     word = (names < _PAIR) & (names != _START)
-    chunks, data = [None], [np.array([*totals[word].sum(axis=0), word.sum()], np.int64).tobytes()]
-    ends = np.cumsum([len(b) for b in blobs])
-    for chunk, blob, end in zip(rows.column("chunk").to_pylist(), blobs, ends):
-        if chunk >= 0:
-            chunks.append(chunk)
-            data.append(pa.compress(
-                totals[inverse[end - len(blob):end]].T.tobytes(), _CODEC, asbytes=True))
+    chunks, data = [None], [np.array([*totals[:, word].sum(axis=1), word.sum()], np.int64).tobytes()]
+    for chunk, places in zip(rows.column("chunk").to_pylist(), np.split(inverse, np.cumsum(sizes)[:-1])):
+        chunks.append(chunk)
+        data.append(_pack_counts(totals[:, places]))
     return pa.table({"chunk": pa.array(chunks, pa.int64()),
                      "part": pa.array([rows.column("part")[0].as_py()] * len(chunks), pa.int64()),
                      "data": pa.array(data, pa.binary())})
@@ -92,36 +118,41 @@ def _losses(counts: np.ndarray, places: np.ndarray, total: int, vocabulary: int)
 def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
     """``(doc_id, n_words, target_loss, background_loss, score)`` per document.
 
-    The target model counts the ``target`` documents, the background model all ``documents``.
-    Losses are means per word in nats; ``score`` is the target's minus the background's, so
-    the documents most like the target have the lowest scores. Texts without words, null or
-    empty ones among them, have null losses and scores.
+    The target model counts the documents that ``target(doc_id)`` names, the background model
+    all ``documents``. Losses are means per word in nats; ``score`` is the target's minus the
+    background's, so the documents most like the target have the lowest scores. Texts without
+    words, null or empty ones among them, have null losses and scores.
 
     Every word and word pair has a count of its own. A chunk of texts sends each of its n-grams
-    once to the part that counts it, however frequent it is, and gets the totals back.
+    once to the part that counts it, however frequent it is, and gets the totals back. Texts
+    are shuffled once; the names of target documents come to them.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, parts = size // CHUNK_BYTES + 1, size // PART_BYTES + 1
-    texts = documents.select("doc_id", "text", F.pmod(
-        F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk")).repartition("chunk").persist()
 
-    def count_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column("text")):
-                names, _, _ = _names(batch.column("text").slice(part.first, part.last - part.first))
-                yield from _dealt(Deal(names, parts), -1).to_batches()
+    def chunk_of(*key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(chunks))
+
+    # Hashes skip nulls, so only texts without a doc_id go by their text.
+    without_id = F.when(F.col("doc_id").isNull(), F.col("text"))
+    texts = documents.select("doc_id", "text", chunk_of("doc_id", without_id).alias(
+        "chunk")).repartition("chunk").persist()
+    named = target.select(F.col("doc_id").alias("wanted_id")).withColumn(
+        "wanted_chunk", chunk_of("wanted_id"))
 
-    def count_chunk(rows: pa.Table) -> pa.Table:
-        names, _, _ = _names(rows.column("text").combine_chunks())
-        return _dealt(Deal(names, parts), rows.column("chunk")[0].as_py())
+    def count_chunk(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return _DEALT.empty_table()
+        names, _, n = _names(rows.column("text").combine_chunks())
+        chosen = pc.is_in(rows.column("doc_id"), wanted.column("wanted_id").drop_null()).to_numpy()
+        of_target = np.concatenate([np.repeat(chosen, n + (n > 0)), np.repeat(chosen, n)])
+        return _dealt(rows.column("chunk")[0].as_py(), names, of_target, parts)
 
-    answered = "chunk long, part long, data binary"
-    dealt = f"{answered}, n binary"
     by_chunk = texts.groupBy("chunk")
     counts = checkpointed(
-        by_chunk.applyInArrow(count_chunk, dealt)
-        .unionByName(target.select("text").mapInArrow(count_target, dealt))
-        .groupBy("part").applyInArrow(_count_part, answered))
+        by_chunk.cogroup(named.groupBy("wanted_chunk")).applyInArrow(
+            count_chunk, "chunk long, part long, size long, names binary, counts binary")
+        .groupBy("part").applyInArrow(_count_part, "chunk long, part long, data binary"))
     # One short row for each part.
     target_words, all_words, vocabulary = (int(n) for n in np.sum([
         np.frombuffer(row.data, np.int64) for row in counts.where("chunk IS NULL").collect()]
@@ -130,17 +161,16 @@ def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         names, places, n = _names(rows.column("text").combine_chunks())
         deal = Deal(names, parts)
-        found = np.zeros((len(deal.names), 2), np.int64)
-        if len(found):
-            sizes = np.diff([*deal.starts, len(found)]).tolist()
-            found[deal.order] = np.concatenate([
-                np.frombuffer(pa.decompress(data, 16 * size, _CODEC), np.int64).reshape(2, size).T
-                for data, size in zip(answers.sort_by("part").column("data").to_pylist(), sizes)])
+        found = np.zeros((2, len(deal.names)), np.int64)
+        if len(deal.names):
+            sizes = np.diff([*deal.starts, len(deal.names)]).tolist()
+            found[:, deal.order] = np.concatenate(list(map(
+                _unpack_counts, answers.sort_by("part").column("data").to_pylist(), sizes)), axis=1)
         ends = np.cumsum(n)
         means = []
         for model, total in enumerate((target_words, all_words)):
             sums = np.concatenate([[0.0], np.cumsum(_losses(
-                found[deal.inverse, model], places, total, vocabulary))])
+                found[model, deal.inverse], places, total, vocabulary))])
             means.append((sums[ends] - sums[ends - n]) / np.maximum(n, 1))
         return pa.table({
             "doc_id": rows.column("doc_id"), "n_words": pa.array(n, pa.int64()),
@@ -157,8 +187,5 @@ def score_documents(documents: DataFrame, target: DataFrame) -> DataFrame:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents scored against those labelled as good and not toxic."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    # Labels grow with the documents, so they are never sent whole to every task.
-    target = documents.join(good.hint("merge"), "doc_id", "left_semi")
-    return score_documents(documents, target)
+    return score_documents(read_table(spark, data_dir, "documents"), good)
