@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.near_duplicates import group_documents
 from stocklens.llm.text_counts import let, words_of
-from stocklens.session import checkpointed
+from stocklens.session import checkpointed, new_work_path
 from stocklens.sources.tables import read_table
 
 # A line is boilerplate when one of its templates stands in this many unrelated documents.
@@ -52,19 +52,35 @@ def template_keys(line: Column) -> Column:
     return let(words_of(F.regexp_replace(line, VARIABLE, "<*>")), leaves)
 
 
-def recurring_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, leaf)`` of the lines whose number of tokens and leading tokens
-    recur often enough for a template."""
+def line_places(documents: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, leaf)`` of every line with enough tokens. ``leaf`` stands for its
+    number of tokens and its leading ones, so no text is sent anywhere."""
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
 
     def branch(tokens: Column) -> Column:
         return F.when(F.size(tokens) >= MIN_TOKENS, F.xxhash64(F.size(tokens), F.transform(
             F.slice(tokens, 1, DEPTH), lambda t: F.regexp_replace(t, VARIABLE, "<*>"))))
 
-    numbered = documents.select("doc_id", F.posexplode(lines).alias("line_no", "line")).withColumn(
-        "leaf", let(words_of(F.col("line")), branch)).where("leaf IS NOT NULL")
-    leaves = numbered.groupBy("leaf").count().where(F.col("count") >= MIN_DOCUMENTS)
-    return numbered.join(leaves, "leaf", "left_semi").select("doc_id", "line_no", "line", "leaf")
+    return documents.select("doc_id", F.posexplode(lines).alias("line_no", "line")).select(
+        "doc_id", "line_no", let(words_of(F.col("line")), branch).alias("leaf")).where(
+        "leaf IS NOT NULL")
+
+
+def recurring_lines(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines ``(doc_id, line_no, line, leaf)`` whose leaf recurs often enough for a
+    template, and the documents ``(doc_id, text)`` that have some. The latter are stored."""
+    places = checkpointed(line_places(documents))
+    leaves = places.groupBy("leaf").count().where(F.col("count") >= MIN_DOCUMENTS)
+    wanted = places.join(leaves, "leaf", "left_semi").groupBy("doc_id").agg(
+        F.collect_set(F.struct("line_no", "leaf")).alias("places"))
+    path = new_work_path(documents.sparkSession, "lines")
+    documents.select("doc_id", "text").join(wanted, "doc_id").write.parquet(path)
+    chosen = documents.sparkSession.read.parquet(path)
+    found = let(F.split("text", "\n"), lambda lines: F.transform("places", lambda place: F.struct(
+        place["line_no"].alias("line_no"), F.get(lines, place["line_no"]).alias("line"),
+        place["leaf"].alias("leaf"))))
+    return (chosen.select("doc_id", F.inline(found)).where("line IS NOT NULL"),
+            chosen.select("doc_id", "text"))
 
 
 def variable_templates(lines: DataFrame) -> DataFrame:
@@ -100,12 +116,10 @@ def template_occurrences(documents: DataFrame) -> DataFrame:
 
     ``origin`` is the same for documents that are near-duplicates of each other.
     """
-    lines = checkpointed(recurring_lines(documents).withColumn(
+    lines, chosen = recurring_lines(documents)
+    origins = group_documents(chosen).groupBy("doc_id").agg(F.min("component_id").alias("origin"))
+    placed = checkpointed(lines.join(origins, "doc_id").withColumn(
         "line_id", F.monotonically_increasing_id()))
-    origins = group_documents(documents.join(
-        lines.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("doc_id").agg(
-        F.min("component_id").alias("origin"))
-    placed = checkpointed(lines.join(origins, "doc_id"))
     return placed.select("doc_id", "line_no", F.explode(template_keys(F.col("line"))).alias(
         "template"), "origin").unionByName(variable_templates(placed))
 
@@ -124,7 +138,8 @@ def boilerplate_lines(documents: DataFrame) -> DataFrame:
     Documents without such lines have no row; neither have documents without a doc_id.
     """
     occurrences = checkpointed(template_occurrences(documents.where("doc_id IS NOT NULL")))
-    recurring = recurring_templates(occurrences).select("template")
+    # Stored on its own, so that Spark can split the occurrences of a very common template.
+    recurring = checkpointed(recurring_templates(occurrences).select("template"))
     return occurrences.join(recurring, "template", "left_semi").groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line_no")).alias("drop"))
 
