@@ -18,8 +18,10 @@ from tokenizers import Tokenizer
 
 from stocklens.sources.tables import read_table
 
-# Encoded words are remembered up to this many per task, then forgotten together.
-REMEMBERED_WORDS = 1 << 20
+# Encoded words and transitions are remembered up to this many letters and entries per Python
+# worker, then forgotten together.
+REMEMBERED_LETTERS = 1 << 20
+REMEMBERED_TRANSITIONS = 1 << 18
 # Texts are encoded in batches of this many rows, which bounds a task's memory.
 BATCH_ROWS = 256
 
@@ -48,6 +50,7 @@ class MergeAutomaton:
             self.halves[joined], self.made_at[joined] = (left, right), step
             self.state[joined] = self.state.get(right)
             self.state[left] = (right, step, self.state.get(left))
+        self.longest = max(map(len, vocabulary), default=0)
         self._removed: dict[str, dict[str, int]] = {}
         self._transitions: dict[tuple[str, str], bool] = {}
 
@@ -99,14 +102,17 @@ class MergeAutomaton:
         starts: list[int] = []
         dead: set[int] = set()
         size = len(symbols)
-        at, end, before = 0, size, ""
+        at, end, before = 0, min(size, self.longest), ""
+        if len(self._transitions) > REMEMBERED_TRANSITIONS:
+            self._transitions.clear()
+            self._removed.clear()
         while at < size:
             while end > at:
                 token = symbols[at:end] if end < size else symbols[at:] + self.suffix
                 if token in self.vocabulary and end not in dead and self.reads(before, token):
                     path.append(token)
                     starts.append(at)
-                    at, end, before = end, size, token
+                    at, end, before = end, min(size, end + self.longest), token
                     break
                 end -= 1
             else:
@@ -122,7 +128,7 @@ class MergeAutomaton:
 class WordEncoder:
     """Encodes and decodes texts with a tokenizer file of byte-level BPE with word ends.
 
-    Each different word goes through the automaton once. Texts in Latin letters are cut into
+    Words that occur again are remembered. Texts in Latin letters are cut into
     words here; others by the file's own normalizer and splitter, which know every script.
     """
 
@@ -146,11 +152,14 @@ class WordEncoder:
         self.find_words = re.compile(pattern).findall
         self.byte_symbols = _byte_symbols()
         self.known: dict[str, list[int]] = {}
+        self.known_letters = 0
 
     def _encode_word(self, word: str, symbols: str) -> list[int]:
         ids = [self.automaton.vocabulary[t] for t in self.automaton.encode(symbols)]
-        if len(self.known) >= REMEMBERED_WORDS:
+        self.known_letters += len(word)
+        if self.known_letters > REMEMBERED_LETTERS:
             self.known.clear()
+            self.known_letters = len(word)
         self.known[word] = ids
         return ids
 
