@@ -68,3 +68,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the work folder and read it back.
+
+    Serves the same end as :func:`checkpointed` for large results: the files are compressed,
+    and their size lets Spark choose the joins that follow.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
