@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.near_duplicates import group_documents
 from stocklens.llm.text_counts import let, words_of
-from stocklens.session import checkpointed, new_work_path
+from stocklens.session import checkpointed, stored
 from stocklens.sources.tables import read_table
 
 # A line is boilerplate when one of its templates stands in this many unrelated documents.
@@ -69,13 +69,11 @@ def line_places(documents: DataFrame) -> DataFrame:
 def recurring_lines(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines ``(doc_id, line_no, line, leaf)`` whose leaf recurs often enough for a
     template, and the documents ``(doc_id, text)`` that have some. The latter are stored."""
-    places = checkpointed(line_places(documents))
+    places = stored(line_places(documents), "places")
     leaves = places.groupBy("leaf").count().where(F.col("count") >= MIN_DOCUMENTS)
     wanted = places.join(leaves, "leaf", "left_semi").groupBy("doc_id").agg(
         F.collect_set(F.struct("line_no", "leaf")).alias("places"))
-    path = new_work_path(documents.sparkSession, "lines")
-    documents.select("doc_id", "text").join(wanted, "doc_id").write.parquet(path)
-    chosen = documents.sparkSession.read.parquet(path)
+    chosen = stored(documents.select("doc_id", "text").join(wanted, "doc_id"), "lines")
     found = let(F.split("text", "\n"), lambda lines: F.transform("places", lambda place: F.struct(
         place["line_no"].alias("line_no"), F.get(lines, place["line_no"]).alias("line"),
         place["leaf"].alias("leaf"))))
@@ -86,29 +84,30 @@ def recurring_lines(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 def variable_templates(lines: DataFrame) -> DataFrame:
     """``(doc_id, line_no, template, origin)``: each line with its varying tokens left open.
 
-    ``lines(line_id, doc_id, line_no, line, leaf, origin)`` are those of recurring leaves.
+    ``lines(line_id, doc_id, line_no, line, leaf, origin)`` are those of recurring leaves. Each
+    token travels as one hash of its leaf, its position and itself.
     """
-    tokens = lines.select("line_id", "doc_id", "line_no", "leaf", "origin", F.posexplode(words_of(
-        F.regexp_replace("line", VARIABLE, "<*>"))).alias("at", "token"))
-    # A document's copies count once, so they can't make its own tokens look fixed.
-    counts = tokens.groupBy("leaf", "at", "token", "origin").agg(F.lit(1).alias("one")).groupBy(
-        "leaf", "at", "token").agg(F.count("one").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
     sizes = lines.groupBy("leaf", "origin").agg(F.lit(1).alias("one")).groupBy("leaf").agg(
         F.count("one").alias("size"))
-    fixed = counts.join(sizes, "leaf").select(
-        "leaf", "at", "token", (F.col("n") >= MIN_SHARE * F.col("size")).alias("frequent"))
-    place = F.xxhash64("at", "token")
-    kinds = {"known": F.col("frequent").isNotNull(), "frequent": F.col("frequent")}
-    found = tokens.join(fixed, ["leaf", "at", "token"], "left").groupBy(
-        "line_id", "doc_id", "line_no", "leaf", "origin").agg(
-        F.count(F.lit(1)).alias("n"), *(F.struct(
+    tokens = lines.join(sizes, "leaf").select(
+        "line_id", "origin", "size", "leaf", F.posexplode(words_of(
+            F.regexp_replace("line", VARIABLE, "<*>"))).alias("at", "token")).select(
+        "line_id", "origin", "size", F.xxhash64("leaf", "at", "token").alias("place"))
+    # A document's copies count once, so they can't make its own tokens look fixed.
+    counts = tokens.groupBy("place", "origin").agg(F.lit(1).alias("one")).groupBy("place").agg(
+        F.count("one").alias("n_documents")).where(F.col("n_documents") >= MIN_DOCUMENTS)
+    kinds = {"known": F.col("n_documents").isNotNull(),
+             "frequent": F.col("n_documents") >= MIN_SHARE * F.col("size")}
+    found = tokens.select("line_id", "size", "place").join(counts, "place", "left").groupBy(
+        "line_id").agg(F.count(F.lit(1)).alias("n"), *(F.struct(
             F.count(F.when(is_fixed, 1)).alias("n"),
-            F.bit_xor(F.when(is_fixed, place)).alias("tokens")).alias(kind)
+            F.bit_xor(F.when(is_fixed, F.col("place"))).alias("tokens")).alias(kind)
             for kind, is_fixed in kinds.items()))
     needed = F.when(F.col("n") >= MIN_VARIABLE_TOKENS, F.col("n") / 2).otherwise(F.col("n") * 2 / 3)
-    return found.select("doc_id", "line_no", "origin", needed.alias("needed"), "leaf", F.explode(
-        F.array(*kinds)).alias("kept")).where("kept.n >= needed").select(
-        "doc_id", "line_no", F.xxhash64("leaf", "kept.tokens").alias("template"), "origin")
+    open_lines = found.select("line_id", needed.alias("needed"), F.explode(F.array(*kinds)).alias(
+        "kept")).where("kept.n >= needed").select("line_id", "kept.tokens")
+    return open_lines.join(lines.drop("line"), "line_id").select(
+        "doc_id", "line_no", F.xxhash64("leaf", "tokens").alias("template"), "origin")
 
 
 def template_occurrences(documents: DataFrame) -> DataFrame:
@@ -137,7 +136,8 @@ def boilerplate_lines(documents: DataFrame) -> DataFrame:
 
     Documents without such lines have no row; neither have documents without a doc_id.
     """
-    occurrences = checkpointed(template_occurrences(documents.where("doc_id IS NOT NULL")))
+    occurrences = stored(
+        template_occurrences(documents.where("doc_id IS NOT NULL")), "occurrences")
     # Stored on its own, so that Spark can split the occurrences of a very common template.
     recurring = checkpointed(recurring_templates(occurrences).select("template"))
     return occurrences.join(recurring, "template", "left_semi").groupBy("doc_id").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocklens.llm.word_hashes import NON_SPACE, hash_words, mix, text_slices, window_hashes
 from stocklens.operators.graph import connected_components
-from stocklens.session import checkpointed
+from stocklens.session import checkpointed, stored
 from stocklens.sources.tables import read_table
 
 # Two sides of COLLECTIONS keys of HASHES minhashes each. Every pair of a left and a right key
@@ -305,7 +305,7 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
         return checkpointed(similar_pairs(texts, checkpointed(likely), width))
 
     # Links to the leaders of buckets join most texts; the rest is compared between groups.
-    buckets = checkpointed(shared_buckets(known))
+    buckets = stored(shared_buckets(known), "buckets")
     first = checkpointed(connected_components(links(
         plausible_pairs(known, leader_pairs(buckets)))).select(
         F.col("node").alias("id"), "component"))
