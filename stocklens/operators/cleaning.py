@@ -31,6 +31,31 @@ def latest_daily_bars(prices: DataFrame) -> DataFrame:
                            for c in PRICE_COLUMNS])
 
 
+def one_row_per_day(prices: DataFrame) -> DataFrame:
+    """The latest bar per stock and day, with tickers in upper case without spaces around them.
+
+    The adjusted close is emptied: the stocks table lacks it, so it must not decide between bars.
+    """
+    return latest_daily_bars(prices.withColumns({
+        "ticker": F.upper(F.trim("ticker")), "adj_close": F.lit(None).cast("double")}))
+
+
+def one_listing_per_ticker(listings: DataFrame) -> DataFrame:
+    """One listing per ticker, with ticker, sector and industry in upper case without spaces
+    around them and empty sectors and industries as null.
+
+    The first one by name, exchange, sector and industry stays; nulls come last.
+    """
+    clean = {name: F.upper(F.trim(name)) for name in ("ticker", "sector", "industry")}
+    for name in ("sector", "industry"):
+        clean[name] = F.nullif(clean[name], F.lit(""))
+    names = ["name", "exchange", "sector", "industry"]
+    order = F.struct(*(part for name in names for part in (
+        F.col(name).isNull().alias(f"no_{name}"), F.col(name))))
+    first = listings.withColumns(clean).groupBy("ticker").agg(F.min(order).alias("listing"))
+    return first.select("ticker", *(f"listing.{name}" for name in names))
+
+
 def quality_checks() -> list[tuple[str, Column]]:
     """Checks a price row must pass to be usable by the yearly jobs, with their reasons."""
     return [

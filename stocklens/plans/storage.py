@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.operators.annual import annual_summary
+from stocklens.operators.cleaning import one_listing_per_ticker, one_row_per_day
+from stocklens.operators.joins import to_stocks
 from stocklens.operators.sampling import number_rows, upsample
 from stocklens.plans.inputs import load_stocks
 from stocklens.schema import STOCK_COLUMNS, STOCKS_SCHEMA
@@ -13,11 +15,33 @@ from stocklens.session import new_work_path
 from stocklens.sources.catalog import write_bucketed_table
 from stocklens.sources.sinks import read_delimited, write_delimited, write_partitioned
 from stocklens.sources.stock_files import read_lines_validated
-from stocklens.sources.tables import read_stock_lines
+from stocklens.sources.tables import read_listings, read_prices, read_stock_lines
 from stocklens.streaming.tables import BatchAppendTable
 
 BY_TICKER_TABLE = "stocks_by_ticker"
 
+# DuckDB reference for repair_stocks over views price_history and company_listings.
+REPAIRED_STOCKS_SQL = """
+WITH prices AS (
+  SELECT * REPLACE (upper(trim(ticker)) AS ticker) FROM price_history WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY upper(trim(price_history.ticker)), date
+    ORDER BY received_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST,
+             low DESC NULLS LAST, high DESC NULLS LAST) = 1
+), clean AS (
+  SELECT upper(trim(ticker)) AS ticker, exchange, name, nullif(upper(trim(sector)), '') AS sector,
+         nullif(upper(trim(industry)), '') AS industry
+  FROM company_listings
+), listings AS (
+  FROM clean QUALIFY row_number() OVER (
+    PARTITION BY ticker ORDER BY name NULLS LAST, exchange NULLS LAST, sector NULLS LAST,
+                                 industry NULLS LAST) = 1
+)
+SELECT ticker, open, close, low, high, volume, date, CAST(year(date) AS INTEGER), exchange, name,
+       sector, industry
+FROM prices JOIN listings USING (ticker)
+"""
+
 
 def prepare_stocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join prices to listings into the twelve-column stocks table and write it as
@@ -28,6 +52,16 @@ def prepare_stocks(spark: SparkSession, data_dir: str, output: str | None = None
     return read_delimited(spark, output, STOCKS_SCHEMA)
 
 
+def repair_stocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a stocks table with one bar per stock and day and one listing per stock, in place of
+    an earlier one, so that reports neither count twice nor split industries by spelling."""
+    output = output or new_work_path(spark, "stocks-repaired")
+    to_stocks(one_row_per_day(read_prices(spark, data_dir)),
+              one_listing_per_ticker(read_listings(spark, data_dir))
+              ).write.mode("overwrite").parquet(output)
+    return spark.read.schema(STOCKS_SCHEMA).parquet(output)
+
+
 def export_stocks_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stocks table as delimited text and read it back with its twelve types."""
     output = output or new_work_path(spark, "stocks-export")
