@@ -25,8 +25,9 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 INSIDE_PARAGRAPH = frozenset(("label", "button", "select", "option", "textarea"))
 
-# Blocks of so many characters are rare outside of the main text.
-LONG_TEXT = 80
+# Texts are told apart by length in steps of so many characters; from three steps on, they are rare
+# outside of the main text.
+LENGTH_STEP = 80
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -65,7 +66,7 @@ def parse(html: str) -> list[Node]:
         if text:
             share = "most" if 2 * linked > len(text) else "some" if linked else "none"
             nodes.append(Node(stack[-1], "#text", (
-                f"links {share}", "long" if len(text) >= LONG_TEXT else "short"), text))
+                f"links {share}", f"length {min(len(text) // LENGTH_STEP, 3)}"), text))
         pieces.clear()
         linked = 0
 
