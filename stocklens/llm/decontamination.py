@@ -2,37 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.llm.word_hashes import ALPHANUMERIC, hash_words, text_slices
+from stocklens.session import stored
 from stocklens.sources.tables import read_table
 
 # An item matches where this many of its consecutive words occur.
 WINDOW = 10
-# Every task holds the items' phrases, so their texts may have this many bytes in all.
-MAX_ITEM_BYTES = 1 << 26
+# Tasks hold the phrases of one part of the items at a time, of about this many bytes of text.
+PART_BYTES = 1 << 23
 # Distance between text positions whose places are stored in the index.
 SAMPLE_RATE = 8
 
+SPANS = "array<struct<start:long,end:long>>"
+
 
 class Phrases(NamedTuple):
-    """Word symbols (1 and up) of all phrases by length, and the items each belongs to."""
+    """Word symbols (1 and up) of all phrases by length, and the items each belongs to.
+
+    The items of phrase ``p`` are ``owners[n][1][owners[n][0][p]:owners[n][0][p + 1]]``, numbers
+    into ``item_ids``.
+    """
 
     vocabulary: np.ndarray
     by_length: dict[int, np.ndarray]
-    items: dict[int, list[set]]
+    owners: dict[int, tuple[np.ndarray, np.ndarray]]
+    item_ids: list
 
     @property
     def shortest(self) -> int:
         return min(self.by_length, default=1)
 
+    def items_with(self, length: int, phrase: int) -> list:
+        first, owners = self.owners[length]
+        return [self.item_ids[i] for i in owners[first[phrase]:first[phrase + 1]]]
+
 
 def phrases_of(items: list[tuple], window: int = WINDOW) -> Phrases:
     """The windows of ``(item_id, text)`` rows; shorter texts are one phrase of their own.
@@ -40,25 +53,24 @@ def phrases_of(items: list[tuple], window: int = WINDOW) -> Phrases:
     Words are runs of ASCII letters and digits and of characters beyond ASCII, compared
     with A-Z lower-cased. Items without words have no phrase.
     """
-    texts = pa.array([text for _, text in items], pa.string())
-    found: dict[bytes, tuple[np.ndarray, set]] = {}
-    for part in text_slices(texts):
-        words = hash_words(part, ALPHANUMERIC)
-        for i in range(part.last - part.first):
-            own = words.hashes[words.first[i]:words.first[i + 1]]
-            length = min(window, len(own))
-            for start in range(len(own) - length + 1 if length else 0):
-                phrase = own[start:start + length]
-                found.setdefault(phrase.tobytes(), (phrase, set()))[1].add(
-                    items[part.first + i][0])
-    vocabulary = np.unique(np.concatenate([p for p, _ in found.values()] or [
-        np.empty(0, np.uint64)]))
-    by_length: dict[int, list[np.ndarray]] = {}
-    owners: dict[int, list[set]] = {}
-    for phrase, ids in found.values():
-        by_length.setdefault(len(phrase), []).append(np.searchsorted(vocabulary, phrase) + 1)
-        owners.setdefault(len(phrase), []).append(ids)
-    return Phrases(vocabulary, {n: np.array(p) for n, p in by_length.items()}, owners)
+    parts = [hash_words(part, ALPHANUMERIC)
+             for part in text_slices(pa.array([text for _, text in items], pa.string()))]
+    hashes = np.concatenate([np.empty(0, np.uint64), *(words.hashes for words in parts)])
+    lengths = np.concatenate([np.empty(0, np.int64), *(np.diff(words.first) for words in parts)])
+    vocabulary, symbols = np.unique(hashes, return_inverse=True)
+    symbols = symbols.astype(np.int32) + 1
+    item = np.repeat(np.arange(len(lengths)), lengths)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(hashes))
+    size = np.minimum(lengths, window)[item]
+    by_length, owners = {}, {}
+    for length in np.unique(size).tolist():
+        starts = np.flatnonzero((size == length) & (left >= length))
+        phrases, number = np.unique(np.lib.stride_tricks.sliding_window_view(
+            symbols, length)[starts], axis=0, return_inverse=True)
+        pairs = np.unique(np.stack([number.ravel(), item[starts]], axis=1), axis=0)
+        by_length[length] = phrases
+        owners[length] = np.searchsorted(pairs[:, 0], np.arange(len(phrases) + 1)), pairs[:, 1]
+    return Phrases(vocabulary, by_length, owners, [item_id for item_id, _ in items])
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -146,16 +158,22 @@ class ShardIndex:
 
 
 class TextHits(NamedTuple):
-    """One text's number of words, hit words, matching items and byte spans to remove."""
+    """One text's number of words, hit words, matching items, and its runs of hit words as bytes
+    and as word numbers, ends exclusive."""
 
     n_words: int
     n_hit: int
     items: list
     spans: list[tuple[int, int]]
+    runs: list[tuple[int, int]]
+
 
+def find_hits(texts: pa.Array, phrases: Phrases, earlier: list[dict]) -> Iterator[TextHits]:
+    """Hits of each text, in order. Each slice of texts is a shard with an index of its own.
 
-def find_hits(texts: pa.Array, phrases: Phrases) -> Iterator[TextHits]:
-    """Hits of each text, in order. Each slice of texts is a shard with an index of its own."""
+    ``earlier`` has the ``items`` and ``runs`` that the phrases of other parts hit in each text;
+    they count as well.
+    """
     for part in text_slices(texts):
         words = hash_words(part, ALPHANUMERIC)
         n = len(words.hashes)
@@ -176,6 +194,12 @@ def find_hits(texts: pa.Array, phrases: Phrases) -> Iterator[TextHits]:
         starts, lengths = starts[use], lengths[use]
         cover = np.zeros(n + 1, np.int64)
         owners: dict[int, set] = {}
+        for i, found in enumerate(earlier[part.first:part.last]):
+            if found["items"]:
+                owners[i] = set(found["items"])
+                for run in found["runs"]:
+                    cover[words.first[i] + run["start"]] += 1
+                    cover[words.first[i] + run["end"]] -= 1
         if len(starts):
             total = np.cumsum(lengths + 1)
             origin = np.arange(total[-1]) + np.repeat(starts - total + lengths + 1, lengths + 1)
@@ -189,29 +213,60 @@ def find_hits(texts: pa.Array, phrases: Phrases) -> Iterator[TextHits]:
                 np.add.at(cover, at + length, -1)
                 document = np.searchsorted(words.first, at, "right") - 1
                 for doc, phrase in set(zip(document.tolist(), number.tolist())):
-                    owners.setdefault(doc, set()).update(phrases.items[length][phrase])
+                    owners.setdefault(doc, set()).update(phrases.items_with(length, phrase))
         hit = np.cumsum(cover[:-1]) > 0
         for i in range(part.last - part.first):
             first, last = words.first[i], words.first[i + 1]
-            spans = []
+            spans, runs = [], []
             if i in owners:
                 flags = np.concatenate([[0], hit[first:last].astype(np.int8), [0]])
                 change = np.diff(flags)
-                begin, end = np.flatnonzero(change > 0), np.flatnonzero(change < 0) - 1
+                begin, end = np.flatnonzero(change > 0), np.flatnonzero(change < 0)
+                runs = list(zip(begin.tolist(), end.tolist()))
                 spans = list(zip((words.starts[first + begin] - part.offsets[i]).tolist(),
-                                 (words.ends[first + end] - part.offsets[i]).tolist()))
+                                 (words.ends[first + end - 1] - part.offsets[i]).tolist()))
             yield TextHits(int(last - first), int(hit[first:last].sum()),
-                           sorted(owners.get(i, ()), key=str), spans)
+                           sorted(owners.get(i, ())), spans, runs)
 
 
-def _broadcast_phrases(items: DataFrame, window: int):
-    """The items' phrases on every executor, after a check of their size."""
+def search_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``(document, text)`` rows with the ``hits`` of all items in each text.
+
+    The items are searched part after part, so that neither tasks nor the driver hold more than
+    the phrases of one part. Results between two parts are stored.
+    """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"{size} bytes of items; pass them in parts of {MAX_ITEM_BYTES} bytes")
-    rows = [tuple(row) for row in items.where("item_id IS NOT NULL").select(
-        "item_id", "text").distinct().collect()]
-    return items.sparkSession.sparkContext.broadcast(phrases_of(rows, window))
+    n_parts = size // PART_BYTES + 1
+    items = items.where("item_id IS NOT NULL").select(
+        F.col("item_id").cast("string").alias("item_id"), "text").distinct()
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    nothing = F.struct(F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+                       *(F.array().cast(kind).alias(name) for name, kind in (
+                           ("items", "array<string>"), ("spans", SPANS), ("runs", SPANS))))
+    rows = documents.select("document", "text", nothing.alias("hits"))
+    schema = StructType.fromJson(rows.schema.jsonValue())
+    for number in range(n_parts):
+        if number:
+            rows = stored(rows, "passages")
+        phrases = items.sparkSession.sparkContext.broadcast(phrases_of(
+            [tuple(row) for row in items.where(part == number).collect()], window))
+        rows = rows.mapInArrow(_searcher(phrases), schema)
+    return rows
+
+
+def _searcher(phrases: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that adds the hits of the phrases to those found before."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, before = batch.column("text"), batch.column("hits")
+            found = [{**hit._asdict(), **{
+                name: [{"start": a, "end": b} for a, b in getattr(hit, name)]
+                for name in ("spans", "runs")}}
+                for hit in find_hits(text, phrases.value, before.to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("document"), text, pa.array(found, before.type)],
+                ["document", "text", "hits"])
+    return search
 
 
 def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -220,24 +275,10 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW)
     ``spans`` are the byte ranges, ends exclusive, from the first to the last word of every
     maximal run of hit words. A null or empty text has none; so has a text without words.
     """
-    phrases = _broadcast_phrases(items, window)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = list(find_hits(batch.column("text"), phrases.value))
-            spans = [[{"start": a, "end": b} for a, b in hit.spans] for hit in hits]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
-                pa.array([hit.n_words for hit in hits], pa.int64()),
-                pa.array([hit.n_hit for hit in hits], pa.int64()),
-                pa.array([[str(i) for i in hit.items] for hit in hits], pa.list_(pa.string())),
-                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            ], ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        search, f"doc_id {kind}, n_words long, n_hit long, item_ids array<string>, "
-                "spans array<struct<start:long,end:long>>")
+    rows = documents.select(F.struct("doc_id").alias("document"), "text")
+    return search_items(rows, items, window).select(
+        "document.doc_id", "hits.n_words", "hits.n_hit", F.col("hits.items").alias("item_ids"),
+        "hits.spans")
 
 
 def remove_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -245,22 +286,16 @@ def remove_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW
 
     The row stays in a struct, so its columns can have any names. A null text stays null.
     """
-    phrases = _broadcast_phrases(items, window)
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, hit in enumerate(find_hits(batch.column("text"), phrases.value)):
-                if hit.spans:
-                    data = texts[i].encode()
-                    ends = [0, *(end for _, end in hit.spans)]
-                    begins = [*(start for start, _ in hit.spans), len(data)]
-                    texts[i] = b"".join(data[a:b] for a, b in zip(ends, begins)).decode()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(texts, pa.string())], ["document", "text"])
-
+    # Spans are byte ranges; what lies between them stays.
+    data, spans = F.col("text").cast("binary"), F.col("hits.spans")
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    begins = F.concat(F.transform(spans, lambda s: s["start"]),
+                      F.array(F.octet_length("text").cast("long")))
+    kept = F.transform(F.arrays_zip(ends.alias("a"), begins.alias("b")), lambda p: F.substring(
+        data, (p["a"] + 1).cast("int"), (p["b"] - p["a"]).cast("int")).cast("string"))
     rows = documents.select(F.struct("*").alias("document"), F.col("text").alias("text"))
-    return rows.mapInArrow(clean, StructType(rows.schema.fields[:1]).add("text", "string"))
+    return search_items(rows, items, window).select("document", F.when(
+        F.size(spans) > 0, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"))
 
 
 def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
