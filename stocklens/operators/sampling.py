@@ -7,39 +7,49 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.session import checkpointed
+from stocklens.session import stored
 
-# Different rows are numbered within this many hash buckets, each by one task.
+# Rows are numbered within this many hash buckets, each by one task.
 BUCKETS = 4096
-# Copies of one row are numbered in blocks of this many, which any task can take.
+# A row with more copies than this is counted instead of sorted. Its copies are numbered in
+# blocks of this many, which any task can take.
 BLOCK = 1 << 16
 
 
 def number_rows(df: DataFrame) -> DataFrame:
     """``df`` with ``_row``, numbers from 0 in an order fixed by the rows' content alone.
 
-    Equal rows are counted before anything is sorted, so many copies of one row cost no more
-    than one. Buckets of different rows are numbered in parallel from the count of the
-    buckets before them. The result is stored, so several samples can share it.
+    Rows are sent once, to their hash bucket, and numbered there from the count of the buckets
+    before it. Rows with very many copies are only counted, and come last. The result is
+    stored, so several samples can share it.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = distinct.groupBy("_bucket").agg(F.sum("_copies").alias("_size")).select(
-        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    first = F.col("_offset") + F.coalesce(F.sum("_copies").over(within), F.lit(0))
+    rows = df.withColumn("_hash", F.xxhash64(*cols))
+    bucket = F.pmod("_hash", F.lit(BUCKETS)).alias("_bucket")
+    counts = rows.groupBy("_hash").count()
+    frequent = F.broadcast(counts.where(F.col("count") > BLOCK).select("_hash"))
     # There are at most BUCKETS offsets, whatever the number of rows.
-    placed = distinct.join(F.broadcast(offsets), "_bucket").withColumn("_first", first).withColumn(
-        "_end", F.col("_first") + F.col("_copies"))
-    blocks = placed.select(*cols, "_end", F.explode(F.sequence(
-        "_first", F.col("_end") - 1, F.lit(BLOCK).cast("long"))).alias("_start"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.where(F.col("count") <= BLOCK).groupBy(bucket).agg(F.sum("count").alias("_size"))
+    offsets = stored(sizes.select("_bucket", "_size", F.coalesce(
+        F.sum("_size").over(before), F.lit(0)).alias("_offset")), "offsets")
+    n_sorted = offsets.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols)) - 1
+    usual = rows.join(frequent, "_hash", "left_anti").select(*cols, bucket).withColumn(
+        "_place", place).join(F.broadcast(offsets), "_bucket").select(
+        *cols, (F.col("_offset") + F.col("_place")).alias("_row"))
+    # One row for each BLOCK rows of input at most.
+    earlier = Window.orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.lit(n_sorted) + F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+    blocks = rows.join(frequent, "_hash", "left_semi").groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_copies")).withColumn("_first", first).withColumn(
+        "_end", F.col("_first") + F.col("_copies")).select(*cols, "_end", F.explode(F.sequence(
+            "_first", F.col("_end") - 1, F.lit(BLOCK).cast("long"))).alias("_start"))
     # With a fixed number of partitions, few short rows that stand for many copies stay apart.
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(blocks.repartition(partitions, "_start").select(*cols, F.explode(F.sequence(
-        "_start", F.least(F.col("_start") + BLOCK, "_end") - 1)).alias("_row")))
+    copies = blocks.repartition(partitions, "_start").select(*cols, F.explode(F.sequence(
+        "_start", F.least(F.col("_start") + BLOCK, "_end") - 1)).alias("_row"))
+    return stored(usual.unionByName(copies), "numbered")
 
 
 def sample_exact(numbered: DataFrame, n_draws: int, seed: int = 42) -> DataFrame:

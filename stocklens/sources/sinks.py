@@ -36,10 +36,10 @@ def _unescaped(text: Column) -> Column:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "overwrite", compression: str = "none") -> None:
     """Write delimited text with one header row per file, replacing earlier output."""
     _text_columns(df, _escaped).write.mode(mode).options(**_CSV_OPTIONS).csv(
-        path, sep=sep, header=header)
+        path, sep=sep, header=header, compression=compression)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",

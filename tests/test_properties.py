@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from collections import Counter
 
@@ -54,6 +55,25 @@ def test_upsample_laws(spark, small_dir):
     assert sampling.upsample(sampling.number_rows(stocks), 1.0).count() == 2 * n
 
 
+def test_draws_are_exact_and_spread_evenly(spark):
+    numbered = sampling.number_rows(spark.range(20_000).selectExpr("id DIV 2 AS value"))
+    for n_draws in (1, 300, 10_000, 50_000):
+        times = Counter(r.value for r in sampling.sample_exact(numbered, n_draws).collect())
+        assert sum(times.values()) == n_draws
+        # Of 10,000 values, a share of 1 - exp(-mean) is drawn at all.
+        assert abs(len(times) - 10_000 * (1 - math.exp(-n_draws / 10_000))) < 200
+
+
+def test_enlarged_tables_are_written_compressed(spark, small_dir, tmp_path):
+    n = load_stocks(spark, small_dir).count()
+    assert storage.upsample_stocks(spark, small_dir, str(tmp_path / "out")).count() == n + n // 2
+    for name in ("x1.5", "x2"):
+        files = list((tmp_path / "out" / name).glob("part-*"))
+        assert files and all(f.name.endswith(".csv.gz") for f in files)
+        with gzip.open(files[0], "rt") as text:
+            assert text.readline().strip() == ",".join(STOCK_COLUMNS)
+
+
 def _rank_ok(values, got, q):
     values = sorted(values)
     n = len(values)
