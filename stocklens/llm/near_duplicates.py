@@ -24,6 +24,8 @@ MIN_SIMILARITY_PERCENT = 80
 BLOCK = 512
 # Outlines of so many pairs are compared at a time.
 PAIRS_AT_ONCE = 1 << 15
+# Up to so many hashes of document ids are sent to every task; more of them are joined by a shuffle.
+MOST_SENT = 1 << 21
 
 _SEEDS = mix(np.arange(1, 2 * COLLECTIONS * HASHES + 1, dtype=np.uint64))
 
@@ -272,9 +274,14 @@ def plausible_pairs(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def similar_pairs(documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """The ``(src, dst)`` pairs whose whole texts have similar enough shingle sets."""
-    needed = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id"))
+    needed = checkpointed(ends.select(F.xxhash64("doc_id").alias("key")).distinct())
+    if needed.count() <= MOST_SENT:
+        needed = F.broadcast(needed)  # so that only texts in pairs are shuffled
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sets = documents.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+    # Texts whose doc_id merely has the same hash find no pair below.
+    sets = documents.join(needed, F.xxhash64(documents["doc_id"]) == needed["key"], "left_semi"
+                          ).dropDuplicates(["doc_id"]).select(
         "doc_id", "text").mapInArrow(_pack(width), f"id {kind}, shingles binary")
     return (
         pairs.join(sets.toDF("dst", "right_set"), "dst").join(sets.toDF("src", "left_set"), "src")

@@ -61,3 +61,15 @@ def test_stages_take_odd_rows_and_keep_the_columns(spark, odd_documents, small_d
         assert stage(spark, odd_documents, small_dir).columns == odd_documents.columns, name
         stage(spark, odd_documents, small_dir).collect()
         assert stage(spark, odd_documents.limit(0), small_dir).collect() == []
+
+
+def test_only_texts_in_pairs_are_shuffled(spark):
+    words = " ".join(f"word{i}" for i in range(40))
+    texts = spark.createDataFrame(
+        [(1, words), (2, words + " end"), (3, "other " * 9), (4, None)], "doc_id long, text string")
+    found = near_duplicates.similar_pairs(
+        texts, spark.createDataFrame([(1, 2), (1, 3), (2, 4)], "src long, dst long"), 5)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    semi_joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines()
+                  if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
