@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint64) + 1
