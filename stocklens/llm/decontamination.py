@@ -20,6 +20,8 @@ from stocklens.sources.tables import read_table
 WINDOW = 10
 # Tasks hold the phrases of one part of the items at a time, of about this many bytes of text.
 PART_BYTES = 1 << 23
+# Texts of about this many bytes share an index, as each index is searched for all phrases.
+SHARD_BYTES = 1 << 20
 # Distance between text positions whose places are stored in the index.
 SAMPLE_RATE = 8
 
@@ -174,7 +176,7 @@ def find_hits(texts: pa.Array, phrases: Phrases, earlier: list[dict]) -> Iterato
     ``earlier`` has the ``items`` and ``runs`` that the phrases of other parts hit in each text;
     they count as well.
     """
-    for part in text_slices(texts):
+    for part in text_slices(texts, SHARD_BYTES):
         words = hash_words(part, ALPHANUMERIC)
         n = len(words.hashes)
         symbols = np.zeros(n, np.int64)

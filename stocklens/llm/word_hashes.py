@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+# Hashing takes many times a slice's size, which should fit the processor's cache.
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint64) + 1
