@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.near_duplicates import group_documents
 from stocklens.llm.text_counts import let, words_of
+from stocklens.llm.word_hashes import NON_SPACE, TextSlice, hash_words, mix, text_slices
 from stocklens.session import checkpointed, stored
 from stocklens.sources.tables import read_table
 
@@ -26,44 +31,70 @@ MIN_SHARE = 0.2
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*"
 
 
-def template_keys(line: Column) -> Column:
+def token_hashes(line: Column) -> Column:
+    """The line's tokens as ``array<bigint>``. Those with a digit all have the same hash."""
+    return F.transform(words_of(F.regexp_replace(line, VARIABLE, "<*>")), lambda t: F.xxhash64(t))
+
+
+def template_keys(tokens: Column) -> Column:
     """The leaves of the template tree that a line reaches, as ``array<bigint>``.
 
     The tree branches by the number of tokens, then by the ``DEPTH`` leading tokens. Tokens
     with a digit are variable fields everywhere. A leaf holds the remaining tokens; for long
     lines there are two more leaves, which leave the first or the second half of them open.
     """
-    def leaves(tokens: Column) -> Column:
-        n = F.size(tokens)
-        half = F.floor((n - DEPTH) / 2).cast("int")
-
-        def leaf(kind: str, start: Column, length: Column) -> Column:
-            return F.xxhash64(F.lit(kind), n, F.slice(tokens, 1, DEPTH),
-                              F.slice(tokens, start, length))
-
-        exact = leaf("all", F.lit(DEPTH + 1), n)
-        return (
-            F.when(n >= MIN_VARIABLE_TOKENS, F.array(
-                exact, leaf("head", F.lit(DEPTH + 1), half), leaf("tail", half + DEPTH + 1, n)))
-            .when(n >= MIN_TOKENS, F.array(exact))
-            .otherwise(F.array().cast("array<bigint>"))
-        )
-
-    return let(words_of(F.regexp_replace(line, VARIABLE, "<*>")), leaves)
+    n = F.size(tokens)
+    half = F.floor((n - DEPTH) / 2).cast("int")
+
+    def leaf(kind: str, start: Column, length: Column) -> Column:
+        return F.xxhash64(F.lit(kind), n, F.slice(tokens, 1, DEPTH),
+                          F.slice(tokens, start, length))
+
+    exact = leaf("all", F.lit(DEPTH + 1), n)
+    return (
+        F.when(n >= MIN_VARIABLE_TOKENS, F.array(
+            exact, leaf("head", F.lit(DEPTH + 1), half), leaf("tail", half + DEPTH + 1, n)))
+        .when(n >= MIN_TOKENS, F.array(exact))
+        .otherwise(F.array().cast("array<bigint>"))
+    )
+
+
+def leaves_of(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, line number and leaf of every line with enough tokens, in order."""
+    words = hash_words(part, NON_SPACE, fold_case=False)
+    breaks = np.flatnonzero(part.data == ord("\n"))
+    begins = np.unique(np.concatenate([part.offsets[:-1], breaks + 1]))
+    first = np.searchsorted(words.starts, begins)
+    n_tokens = np.diff(first, append=len(words.starts))
+    enough = n_tokens >= MIN_TOKENS
+    begins, first, n_tokens = begins[enough], first[enough], n_tokens[enough]
+    text = np.searchsorted(part.offsets, begins, "right") - 1
+    line_no = np.searchsorted(breaks, begins) - np.searchsorted(breaks, part.offsets[text])
+    digits = np.flatnonzero((part.data >= ord("0")) & (part.data <= ord("9")))
+    leaf = n_tokens.astype(np.uint64)
+    for token in (first + k for k in range(DEPTH)):
+        varies = np.searchsorted(digits, words.starts[token]) < np.searchsorted(
+            digits, words.ends[token])
+        leaf = mix(leaf + np.where(varies, np.uint64(1), words.hashes[token]))
+    return text, line_no, leaf
+
+
+def _line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch.column("text")):
+            text, line_no, leaf = leaves_of(part)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(part.first + text)),
+                 pa.array(line_no.astype(np.int32)), pa.array(leaf.view(np.int64))],
+                ["doc_id", "line_no", "leaf"])
 
 
 def line_places(documents: DataFrame) -> DataFrame:
     """``(doc_id, line_no, leaf)`` of every line with enough tokens. ``leaf`` stands for its
     number of tokens and its leading ones, so no text is sent anywhere."""
-    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-
-    def branch(tokens: Column) -> Column:
-        return F.when(F.size(tokens) >= MIN_TOKENS, F.xxhash64(F.size(tokens), F.transform(
-            F.slice(tokens, 1, DEPTH), lambda t: F.regexp_replace(t, VARIABLE, "<*>"))))
-
-    return documents.select("doc_id", F.posexplode(lines).alias("line_no", "line")).select(
-        "doc_id", "line_no", let(words_of(F.col("line")), branch).alias("leaf")).where(
-        "leaf IS NOT NULL")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        _line_places, f"doc_id {kind}, line_no int, leaf long")
 
 
 def recurring_lines(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,14 +115,13 @@ def recurring_lines(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 def variable_templates(lines: DataFrame) -> DataFrame:
     """``(doc_id, line_no, template, origin)``: each line with its varying tokens left open.
 
-    ``lines(line_id, doc_id, line_no, line, leaf, origin)`` are those of recurring leaves. Each
+    ``lines(line_id, doc_id, line_no, tokens, leaf, origin)`` are those of recurring leaves. Each
     token travels as one hash of its leaf, its position and itself.
     """
     sizes = lines.groupBy("leaf", "origin").agg(F.lit(1).alias("one")).groupBy("leaf").agg(
         F.count("one").alias("size"))
     tokens = lines.join(sizes, "leaf").select(
-        "line_id", "origin", "size", "leaf", F.posexplode(words_of(
-            F.regexp_replace("line", VARIABLE, "<*>"))).alias("at", "token")).select(
+        "line_id", "origin", "size", "leaf", F.posexplode("tokens").alias("at", "token")).select(
         "line_id", "origin", "size", F.xxhash64("leaf", "at", "token").alias("place"))
     # A document's copies count once, so they can't make its own tokens look fixed.
     counts = tokens.groupBy("place", "origin").agg(F.lit(1).alias("one")).groupBy("place").agg(
@@ -101,13 +131,13 @@ def variable_templates(lines: DataFrame) -> DataFrame:
     found = tokens.select("line_id", "size", "place").join(counts, "place", "left").groupBy(
         "line_id").agg(F.count(F.lit(1)).alias("n"), *(F.struct(
             F.count(F.when(is_fixed, 1)).alias("n"),
-            F.bit_xor(F.when(is_fixed, F.col("place"))).alias("tokens")).alias(kind)
+            F.bit_xor(F.when(is_fixed, F.col("place"))).alias("fixed")).alias(kind)
             for kind, is_fixed in kinds.items()))
     needed = F.when(F.col("n") >= MIN_VARIABLE_TOKENS, F.col("n") / 2).otherwise(F.col("n") * 2 / 3)
     open_lines = found.select("line_id", needed.alias("needed"), F.explode(F.array(*kinds)).alias(
-        "kept")).where("kept.n >= needed").select("line_id", "kept.tokens")
-    return open_lines.join(lines.drop("line"), "line_id").select(
-        "doc_id", "line_no", F.xxhash64("leaf", "tokens").alias("template"), "origin")
+        "kept")).where("kept.n >= needed").select("line_id", "kept.fixed")
+    return open_lines.join(lines.drop("tokens"), "line_id").select(
+        "doc_id", "line_no", F.xxhash64("leaf", "fixed").alias("template"), "origin")
 
 
 def template_occurrences(documents: DataFrame) -> DataFrame:
@@ -117,9 +147,9 @@ def template_occurrences(documents: DataFrame) -> DataFrame:
     """
     lines, chosen = recurring_lines(documents)
     origins = group_documents(chosen).groupBy("doc_id").agg(F.min("component_id").alias("origin"))
-    placed = checkpointed(lines.join(origins, "doc_id").withColumn(
-        "line_id", F.monotonically_increasing_id()))
-    return placed.select("doc_id", "line_no", F.explode(template_keys(F.col("line"))).alias(
+    placed = checkpointed(lines.withColumn("tokens", token_hashes(F.col("line"))).drop("line").join(
+        origins, "doc_id").withColumn("line_id", F.monotonically_increasing_id()))
+    return placed.select("doc_id", "line_no", F.explode(template_keys(F.col("tokens"))).alias(
         "template"), "origin").unionByName(variable_templates(placed))
 
 

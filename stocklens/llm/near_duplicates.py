@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.llm.word_hashes import NON_SPACE, hash_words, mix, text_slices, window_hashes
+from stocklens.llm.word_hashes import (
+    NON_SPACE, distinct, hash_words, mix, text_slices, window_hashes,
+)
 from stocklens.operators.graph import connected_components
 from stocklens.session import checkpointed, stored
 from stocklens.sources.tables import read_table
@@ -44,7 +46,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[list[np.ndarray]]:
         for first, last in zip(words.first[:-1], words.first[1:]):
             n = int(last - first)
             if n >= width:
-                sets.append(np.unique(windows[first:last - width + 1]))
+                sets.append(distinct(windows[first:last - width + 1]))
             else:
                 sets.append(window_hashes(words.hashes[first:last], n) + np.uint64(n)
                             if n else np.empty(0, np.uint64))
@@ -56,18 +58,21 @@ def table_halves(sets: list[np.ndarray]) -> np.ndarray:
     starts = np.cumsum([0, *map(len, sets[:-1])])
     together = np.concatenate(sets)
     keys = np.zeros((len(sets), 2 * COLLECTIONS), np.uint64)
+    scrambled, high = np.empty_like(together), np.empty_like(together)
     for i, seed in enumerate(_SEEDS):
         # Sets hold mixed hashes, so an odd multiplier and a shift order them anew.
-        scrambled = (together ^ seed) * (seed | np.uint64(1))
-        lowest = np.minimum.reduceat(scrambled ^ (scrambled >> np.uint64(32)), starts)
+        np.bitwise_xor(together, seed, out=scrambled)
+        np.multiply(scrambled, seed | np.uint64(1), out=scrambled)
+        np.right_shift(scrambled, np.uint64(32), out=high)
+        np.bitwise_xor(scrambled, high, out=scrambled)
+        lowest = np.minimum.reduceat(scrambled, starts)
         keys[:, i // HASHES] = mix(keys[:, i // HASHES] + lowest)
     return keys
 
 
 def outline(shingles: np.ndarray) -> bytes:
     """How many of the sorted hashes fall into each of 256 equal ranges, 255 at most."""
-    edges = np.arange(1, 256, dtype=np.uint64) << np.uint64(56)
-    counts = np.diff(np.searchsorted(shingles, edges), prepend=0, append=len(shingles))
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
-_LOWER = np.arange(256, dtype=np.uint64) + 1
+_BYTES = np.arange(256, dtype=np.uint64) + 1
+_LOWER = _BYTES.copy()
 _LOWER[65:91] += 32
 
 
@@ -66,6 +67,14 @@ NON_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 ALPHANUMERIC = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values, in less time than ``np.unique`` takes for short arrays."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit affects every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -73,14 +82,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers)
+def _powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
+    """The first ``n`` powers; those that slices of usual size need are computed once."""
+    powers = known.get(base)
+    if powers is None or n > len(powers):
+        powers = np.full(max(n, SLICE_BYTES), base, np.uint64)
+        powers[0] = 1
+        powers = np.cumprod(powers)
+        if len(powers) == SLICE_BYTES:
+            known[base] = powers
+    return powers[:n]
 
 
-def hash_words(part: TextSlice, word_bytes: np.ndarray) -> Words:
-    """Words are maximal runs of ``word_bytes`` within a text, hashed with A-Z lower-cased.
+def hash_words(part: TextSlice, word_bytes: np.ndarray, fold_case: bool = True) -> Words:
+    """Words are maximal runs of ``word_bytes`` within a text, hashed with A-Z lower-cased
+    unless ``fold_case`` is false.
 
     Equal words have equal 64-bit hashes wherever they stand.
     """
@@ -95,7 +111,8 @@ def hash_words(part: TextSlice, word_bytes: np.ndarray) -> Words:
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     # Prefix sums of byte * base^position; dividing by base^start leaves the word's own hash.
     sums = np.zeros(len(inside) + 1, np.uint64)
-    np.cumsum(_LOWER[part.data] * _powers(_BASE, len(inside)), out=sums[1:])
+    values = (_LOWER if fold_case else _BYTES)[part.data]
+    np.cumsum(values * _powers(_BASE, len(inside)), out=sums[1:])
     inverse = _powers(pow(_BASE, -1, 1 << 64), len(inside))
     hashes = mix((sums[stops] - sums[starts]) * inverse[starts])
     return Words(hashes, starts, stops, np.searchsorted(starts, part.offsets))
