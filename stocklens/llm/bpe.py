@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
+from stocklens.session import map_texts
 from stocklens.sources.tables import read_table
 
 # Encoded words and transitions are remembered up to this many letters and entries per Python
@@ -218,7 +219,7 @@ def _encoded(rows: DataFrame, tokenizer_path: str, columns: Columns,
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *made.values()], [part.schema.names[0], *made])
 
-    return rows.mapInArrow(encode, schema)
+    return map_texts(rows, encode, schema)
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:

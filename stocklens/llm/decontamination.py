@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocklens.llm.word_hashes import ALPHANUMERIC, hash_words, text_slices
-from stocklens.session import stored
+from stocklens.session import map_texts, stored
 from stocklens.sources.tables import read_table
 
 # An item matches where this many of its consecutive words occur.
@@ -252,7 +252,7 @@ def search_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) -
             rows = stored(rows, "passages")
         phrases = items.sparkSession.sparkContext.broadcast(phrases_of(
             [tuple(row) for row in items.where(part == number).collect()], window))
-        rows = rows.mapInArrow(_searcher(phrases), schema)
+        rows = map_texts(rows, _searcher(phrases), schema)
     return rows
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stocklens.llm.near_duplicates import group_documents
 from stocklens.llm.text_counts import let, words_of
 from stocklens.llm.word_hashes import NON_SPACE, TextSlice, hash_words, mix, text_slices
-from stocklens.session import checkpointed, stored
+from stocklens.session import checkpointed, map_texts, stored
 from stocklens.sources.tables import read_table
 
 # A line is boilerplate when one of its templates stands in this many unrelated documents.
@@ -93,8 +93,8 @@ def line_places(documents: DataFrame) -> DataFrame:
     """``(doc_id, line_no, leaf)`` of every line with enough tokens. ``leaf`` stands for its
     number of tokens and its leading ones, so no text is sent anywhere."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        _line_places, f"doc_id {kind}, line_no int, leaf long")
+    return map_texts(
+        documents.select("doc_id", "text"), _line_places, f"doc_id {kind}, line_no int, leaf long")
 
 
 def recurring_lines(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from stocklens.llm.word_hashes import (
     NON_SPACE, distinct, hash_words, mix, text_slices, window_hashes,
 )
 from stocklens.operators.graph import connected_components
-from stocklens.session import checkpointed, stored
+from stocklens.session import checkpointed, map_texts, stored
 from stocklens.sources.tables import read_table
 
 # Two sides of COLLECTIONS keys of HASHES minhashes each. Every pair of a left and a right key
@@ -285,9 +285,10 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, width: int) -> DataFra
         needed = F.broadcast(needed)  # so that only texts in pairs are shuffled
     kind = documents.schema["doc_id"].dataType.simpleString()
     # Texts whose doc_id merely has the same hash find no pair below.
-    sets = documents.join(needed, F.xxhash64(documents["doc_id"]) == needed["key"], "left_semi"
-                          ).dropDuplicates(["doc_id"]).select(
-        "doc_id", "text").mapInArrow(_pack(width), f"id {kind}, shingles binary")
+    found = documents.join(
+        needed, F.xxhash64(documents["doc_id"]) == needed["key"], "left_semi"
+    ).dropDuplicates(["doc_id"]).select("doc_id", "text")
+    sets = map_texts(found, _pack(width), f"id {kind}, shingles binary")
     return (
         pairs.join(sets.toDF("dst", "right_set"), "dst").join(sets.toDF("src", "left_set"), "src")
         .mapInArrow(_similar, f"src {kind}, dst {kind}")
@@ -304,7 +305,7 @@ def group_documents(documents: DataFrame, width: int = 5) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sketches = checkpointed(texts.mapInArrow(_sketch(width), (
+    sketches = checkpointed(map_texts(texts, _sketch(width), (
         f"doc_id {kind}, n_shingles long, content string, halves array<long>, "
         "outline binary")))
     # Equal sets are one node of the graph, however many copies there are.

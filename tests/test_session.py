@@ -1,12 +1,13 @@
-"""Steps that store their rows leave no shuffle files behind."""
+"""Stored steps leave no shuffle files behind; texts travel in small batches."""
 
 from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 import pytest
 
-from stocklens.session import checkpointed, stored
+from stocklens.session import BATCH_ROWS, TEXTS_IN_BATCH, checkpointed, map_texts, stored
 
 
 def shuffle_files(spark) -> set[str]:
@@ -27,3 +28,17 @@ def test_stored_steps_free_their_shuffles(spark, keep):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert kept.count() == counts.count() == 10
+
+
+def test_texts_travel_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    session = spark.newSession()
+    session.conf.unset(BATCH_ROWS)
+    texts = session.range(0, 1200, 1, 1).selectExpr("concat('text ', id) AS text")
+    found = [row.n for row in map_texts(texts, sizes, "n long").collect()]
+    assert sum(found) == 1200 and max(found) == TEXTS_IN_BATCH
+    session.conf.set(BATCH_ROWS, "700")  # the session's own choice stays
+    assert [row.n for row in map_texts(texts, sizes, "n long").collect()] == [700, 500]
