upsample_stocks: read the numbered rows once for each enlarged table

Symptom: Each enlarged table read all numbered rows four times: twice to count them, once to copy them and once to find the drawn ones.
Evidence: For 1,694,747 stocks rows the job read 23.9 million rows, and its merge joins sorted whole rows, with up to 84 MB in a task.
Fix: One left join gives each row with its number of draws and repeats it as often. The draws, two numbers each, are hashed, so whole rows are no longer sorted. Rows are counted once for both tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 857 s, shuffle 5.17 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.28 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 202 MB; at 6 GB of input CPU 5732 -> 4604 s, shuffle 31.05 -> 29.88 GB, spill 0.00 -> 0.00 GB, read 31.40 -> 19.74 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 994 -> 850 s, shuffle 4.93 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.23 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 202 MB.

@@ -52,26 +52,38 @@ def number_rows(df: DataFrame) -> DataFrame:
     return stored(usual.unionByName(copies), "numbered")
 
 
-def sample_exact(numbered: DataFrame, n_draws: int, seed: int = 42) -> DataFrame:
+def sample_exact(numbered: DataFrame, n_draws: int, seed: int = 42, n_rows: int | None = None,
+                 every_row: bool = False) -> DataFrame:
     """Exactly ``n_draws`` rows drawn uniformly with replacement, seeded.
 
     ``numbered`` comes from :func:`number_rows`. Draw ``j`` picks row ``hash(seed, j) mod N``;
     draws are counted per row and joined to the rows, so no row list passes through the driver.
+    ``n_rows`` is N if it is known already. ``every_row`` adds each row once to those drawn, in
+    the same pass over the rows.
     """
-    n = numbered.count()
+    n = numbered.count() if n_rows is None else n_rows
     cols = [c for c in numbered.columns if c != "_row"]
     if n == 0 or n_draws <= 0:
-        return numbered.select(*cols).limit(0)
+        return numbered.select(*cols) if every_row else numbered.select(*cols).limit(0)
     draws = (
         numbered.sparkSession.range(n_draws)
         .select(F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).alias("_row"))
         .groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
     )
-    return numbered.join(draws, "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*cols)
+    if every_row:
+        # The draws of a partition are two numbers for each of its rows at most, so they fit in a
+        # hash table. A merge join would sort the whole rows.
+        counted = numbered.join(draws.hint("shuffle_hash"), "_row", "left")
+    else:
+        counted = numbered.join(draws, "_row")
+    copies = F.coalesce("_copies", F.lit(0)).cast("int")
+    return counted.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0 if every_row else 1), copies))).select(*cols)
 
 
-def upsample(numbered: DataFrame, extra_fraction: float, seed: int = 42) -> DataFrame:
-    """All rows of a :func:`number_rows` table and ``floor(N * extra_fraction)`` redrawn ones."""
-    extra = math.floor(numbered.count() * extra_fraction)
-    return numbered.drop("_row").unionByName(sample_exact(numbered, extra, seed))
+def upsample(numbered: DataFrame, extra_fraction: float, seed: int = 42,
+             n_rows: int | None = None) -> DataFrame:
+    """All rows of a :func:`number_rows` table and ``floor(N * extra_fraction)`` redrawn ones.
+    Callers that draw several samples count the rows once and give N as ``n_rows``."""
+    n = numbered.count() if n_rows is None else n_rows
+    return sample_exact(numbered, math.floor(n * extra_fraction), seed, n, every_row=True)

@@ -45,11 +45,12 @@ def timed_runs(spark: SparkSession, data_dir: str, name: str,
                job: Callable[[DataFrame], DataFrame], fractions: list[float]) -> DataFrame:
     """Run ``job`` on the stocks table enlarged by each fraction; return the first result."""
     stocks = number_rows(load_stocks(spark, data_dir))
+    n_rows = stocks.count()
     first = None
     for fraction in fractions:
         output = new_work_path(spark, f"{name}-x{1 + fraction:g}")
         start = time.perf_counter()
-        job(upsample(stocks, fraction, SEED)).write.parquet(output)
+        job(upsample(stocks, fraction, SEED, n_rows)).write.parquet(output)
         seconds = time.perf_counter() - start
         record_timing(spark, {"job": name, "extra_fraction": fraction, "seconds": seconds,
                               "data_dir": data_dir})

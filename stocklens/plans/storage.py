@@ -92,8 +92,10 @@ def upsample_stocks(spark: SparkSession, data_dir: str, output: str | None = Non
     stocks table and so is compressed by gzip. Returns the first."""
     output = output or new_work_path(spark, "stocks-upsampled")
     stocks = number_rows(load_stocks(spark, data_dir))
+    n_rows = stocks.count()
     for fraction, name in [(0.5, "x1.5"), (1.0, "x2")]:
-        write_delimited(upsample(stocks, fraction, seed), f"{output}/{name}", compression="gzip")
+        write_delimited(upsample(stocks, fraction, seed, n_rows), f"{output}/{name}",
+                        compression="gzip")
     return read_delimited(spark, f"{output}/x1.5", STOCKS_SCHEMA)
 
 

@@ -55,6 +55,25 @@ def test_upsample_laws(spark, small_dir):
     assert sampling.upsample(sampling.number_rows(stocks), 1.0).count() == 2 * n
 
 
+def test_upsample_reads_the_numbered_rows_once(spark, small_dir):
+    numbered = sampling.number_rows(load_stocks(spark, small_dir))
+    plan = sampling.upsample(numbered, 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    # Whole rows are not sorted to find the drawn ones.
+    assert "Sort " not in plan
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.5, 1.0, 2.5])
+def test_upsample_adds_the_draws_to_all_rows(spark, fraction):
+    rows = [(None, None), (None, 1.0), ("", None), ("A", -0.0), ("A", float("nan")), ("B", 2.0)] * 3
+    for some in (rows + [("C", 3.0)], []):
+        numbered = sampling.number_rows(spark.createDataFrame(some, "ticker string, close double"))
+        drawn = sampling.sample_exact(numbered, math.floor(len(some) * fraction))
+        expected = Counter(map(str, numbered.drop("_row").collect() + drawn.collect()))
+        assert sum(expected.values()) == len(some) + math.floor(len(some) * fraction)
+        assert Counter(map(str, sampling.upsample(numbered, fraction).collect())) == expected
+
+
 def test_draws_are_exact_and_spread_evenly(spark):
     numbered = sampling.number_rows(spark.range(20_000).selectExpr("id DIV 2 AS value"))
     for n_draws in (1, 300, 10_000, 50_000):
