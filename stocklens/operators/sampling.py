yearly_stats_upsampled: find frequent rows in the pass that counts buckets

Symptom: Numbering the stocks rows joined prices to listings three times: to count each hash bucket, to find rows with very many copies, and to number the rows.
Evidence: For 1,694,747 stocks rows the job read 21.4 million rows, 5.3 million of them price rows, before this change and the one that reads the numbered rows once.
Fix: The pass that counts the buckets also keeps the hashes of frequent rows, in the same small table. Numbers stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 584 s, shuffle 4.46 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.17 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2574 -> 2247 s, shuffle 32.79 -> 32.08 GB, spill 0.00 -> 0.00 GB, read 22.19 -> 13.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 575 -> 494 s, shuffle 4.37 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -27,13 +27,17 @@ def number_rows(df: DataFrame) -> DataFrame:
     rows = df.withColumn("_hash", F.xxhash64(*cols))
     bucket = F.pmod("_hash", F.lit(BUCKETS)).alias("_bucket")
     counts = rows.groupBy("_hash").count()
-    frequent = F.broadcast(counts.where(F.col("count") > BLOCK).select("_hash"))
-    # There are at most BUCKETS offsets, whatever the number of rows.
+    # One pass over the rows finds the size of each bucket and the frequent rows. The table has
+    # BUCKETS rows at most, and one more for each BLOCK rows of input.
+    often = F.when(F.col("count") > BLOCK, F.col("_hash")).alias("_frequent")
+    sizes = stored(counts.groupBy(bucket, often).agg(F.sum("count").alias("_size")), "sizes")
+    frequent = F.broadcast(sizes.where("_frequent IS NOT NULL").select(
+        F.col("_frequent").alias("_hash")))
+    usual_sizes = sizes.where("_frequent IS NULL")
+    n_sorted = usual_sizes.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = counts.where(F.col("count") <= BLOCK).groupBy(bucket).agg(F.sum("count").alias("_size"))
-    offsets = stored(sizes.select("_bucket", "_size", F.coalesce(
-        F.sum("_size").over(before), F.lit(0)).alias("_offset")), "offsets")
-    n_sorted = offsets.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    offsets = usual_sizes.select(
+        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols)) - 1
     usual = rows.join(frequent, "_hash", "left_anti").select(*cols, bucket).withColumn(
         "_place", place).join(F.broadcast(offsets), "_bucket").select(

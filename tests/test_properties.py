@@ -39,6 +39,31 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     assert numbered.where("value = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_numbering_reads_its_input_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return (value,)
+
+    rows = spark.sparkContext.parallelize(range(1000), 4).map(counted)
+    assert sampling.number_rows(spark.createDataFrame(rows, "value long")).count() == 1000
+    assert read.value == 2000
+
+
+def test_frequent_rows_are_numbered_last_in_order(spark):
+    values = "CASE WHEN id < 70000 THEN 'B' WHEN id < 140000 THEN NULL WHEN id < 210000 THEN 'A' " \
+             "ELSE string(id % 500) END AS value"
+    numbered = sampling.number_rows(spark.range(211_000).selectExpr(values))
+    spans = numbered.where("value IS NULL OR value IN ('A', 'B')").groupBy("value").agg(
+        F.min("_row"), F.max("_row"), F.countDistinct("_row")).collect()
+    assert {r[0]: r[1:] for r in spans} == {
+        None: (1_000, 70_999, 70_000), "A": (71_000, 140_999, 70_000), "B": (141_000, 210_999, 70_000)}
+    usual = numbered.where("_row < 1000")
+    assert usual.select("_row").distinct().count() == 1_000
+    assert {r["count"] for r in usual.groupBy("value").count().collect()} == {2}
+
+
 def test_upsample_laws(spark, small_dir):
     stocks = load_stocks(spark, small_dir)
     n = stocks.count()
